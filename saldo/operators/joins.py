@@ -1,0 +1,20 @@
+"""Join helpers with explicit size bounds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension the library broadcasts; above it the join shuffles.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows of a dimension that is
+    expected to be small (rates, chart, a rate calendar).  Above the bound the
+    frame is returned unchanged and Spark plans a shuffled join instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
