@@ -217,3 +217,373 @@ def daily_rate_any_currency(spark: SparkSession, folder: str) -> DataFrame:
 def daily_rate_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Dense rate per currency and day, overlaps resolved to the latest start."""
     return RT.rate_calendar(_sources(spark, folder).rates, RATE_CALENDAR_START, RATE_CALENDAR_END)
+
+
+# -- shared inputs -----------------------------------------------------------
+
+def _turnover(src: J.ExtractSources) -> DataFrame:
+    return TO.account_turnover(src.postings, src.accounts, src.rates, SPAN_START, SPAN_END)
+
+
+def _built_marts(spark: SparkSession, folder: str) -> tuple[LedgerStore, J.ExtractSources]:
+    """A fresh store holding the seed, turnover and balance marts for the span."""
+    store = fresh_store(spark, "marts")
+    src = _corrected_marts(spark, folder, store)
+    return store, src
+
+
+# -- checks on the loads -----------------------------------------------------
+
+def validate_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each not-null, date or width rule, per extract and column."""
+    ex = X.Extracts(spark, folder)
+    parts = [L.validation_counts(ex[name], L.RULES[name]) for name in X.EXTRACT_NAMES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def quarantine_invalid_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting rows that cannot be loaded, unchanged, with the first failing column."""
+    store = fresh_store(spark, "quarantine")
+    raw = X.read_extract(spark, folder, X.POSTINGS)
+    store.replace_table(L.quarantine(raw, L.POSTING_RULES), X.POSTINGS, layer="qr")
+    return store.table(X.POSTINGS, layer="qr")
+
+
+def normalize_currency_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw currency code of the account and currency extracts, normalised."""
+    from saldo.functions.codes import normalize_currency_code
+
+    ex = X.Extracts(spark, folder)
+    raw = (
+        ex.accounts.select("currency_code")
+        .unionByName(ex.currencies.select("currency_code"))
+        .filter(F.col("currency_code").isNotNull())
+        .distinct()
+    )
+    code = normalize_currency_code(F.col("currency_code"))
+    return raw.select(
+        F.col("currency_code").alias("raw_code"),
+        code.alias("code"),
+        (code.isNull() | (F.char_length(code) <= 3)).alias("fits"),
+    )
+
+
+def parse_extract_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct date text of every extract, parsed with its column's format."""
+    from saldo.functions.dates import parse_date
+
+    ex = X.Extracts(spark, folder)
+    columns = [
+        (X.POSTINGS, "oper_date", "d-m-yyyy"),
+        (X.BALANCES, "on_date", "d.m.yyyy"),
+        (X.ACCOUNTS, "data_actual_date", "yyyy-m-d"),
+        (X.ACCOUNTS, "data_actual_end_date", "yyyy-m-d"),
+        (X.CURRENCIES, "data_actual_date", "yyyy-m-d"),
+        (X.CURRENCIES, "data_actual_end_date", "yyyy-m-d"),
+        (X.RATES, "data_actual_date", "yyyy-m-d"),
+        (X.RATES, "data_actual_end_date", "yyyy-m-d"),
+        (X.CHART, "start_date", "yyyy-m-d"),
+        (X.CHART, "end_date", "yyyy-m-d"),
+    ]
+    parts = [
+        ex[t].select(F.col(c).alias("raw_text")).filter(F.col("raw_text").isNotNull()).distinct().select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "raw_text", parse_date(F.col("raw_text"), fmt).alias("parsed")
+        )
+        for t, c, fmt in columns
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def superseded_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid extract lines that a later line with the same key overrides."""
+    ex = X.Extracts(spark, folder)
+    parts = [
+        L.superseded_lines(ex[name], L.RULES[name]).select(F.lit(name).alias("table_name"), "line_no", "winner_line_no", "identical")
+        for name in (X.BALANCES, X.ACCOUNTS, X.CURRENCIES, X.RATES, X.CHART)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# -- dimensions --------------------------------------------------------------
+
+def valid_accounts_on_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The account dimension as of 2024-03-31, overlaps resolved to the latest start."""
+    from saldo.operators.validity import valid_on
+
+    v = valid_on(_sources(spark, folder).accounts, dt.date(2024, 3, 31), key="account_rk")
+    return v.select(
+        "account_rk", "data_actual_date", "data_actual_end_date", "account_number", "char_type", "currency_rk", "currency_code"
+    )
+
+
+def rate_on_balance_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded snapshot with its currency's rate valid on its date and rouble value."""
+    from saldo.functions.money import to_roubles
+    from saldo.operators.validity import attach_version
+
+    src = _sources(spark, folder)
+    b = src.balances
+    with_rate = attach_version(
+        b, src.rates, key="currency_rk", day="on_date", unique=("on_date", "account_rk"),
+        columns=["data_actual_date", "reduced_cource"], open_ended=True, prefix="r_", small_dimension=True,
+    )
+    rate = F.coalesce(F.col("r_reduced_cource"), F.lit(1)).cast("decimal(14,8)")
+    return with_rate.select(
+        "on_date", "account_rk", "currency_rk",
+        F.col("r_data_actual_date").alias("rate_start"),
+        rate.alias("rate"),
+        to_roubles(F.col("balance_out"), rate).alias("balance_out_rub"),
+    )
+
+
+def account_ledger_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account version with the chart entries its number prefix names."""
+    from saldo.operators.quality import account_ledger_mapping as mapping
+
+    src = _sources(spark, folder)
+    return mapping(src.accounts, src.chart)
+
+
+def accounts_without_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Account versions whose prefix names no ledger account at all."""
+    from saldo.operators.quality import accounts_without_chart as orphans
+
+    src = _sources(spark, folder)
+    return orphans(src.accounts, src.chart)
+
+
+def close_account_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-overlapping validity per account version."""
+    from saldo.operators.quality import close_account_versions as close
+
+    return close(_sources(spark, folder).accounts)
+
+
+def overlapping_account_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of overlapping versions of one account."""
+    from saldo.operators.quality import overlapping_account_versions as overlaps
+
+    return overlaps(_sources(spark, folder).accounts)
+
+
+def overlapping_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of overlapping rate rows of one currency."""
+    from saldo.operators.quality import overlapping_rate_intervals as overlaps
+
+    return overlaps(_sources(spark, folder).rates)
+
+
+def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days in the span without a valid rate, per currency."""
+    from saldo.operators.quality import rate_gaps as gaps
+
+    return gaps(_sources(spark, folder).rates, SPAN_START, SPAN_END)
+
+
+def balance_currency_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots whose currency differs from the valid account version's."""
+    from saldo.operators.quality import balance_currency_mismatch as mismatch
+
+    src = _sources(spark, folder)
+    return mismatch(src.balances, src.accounts)
+
+
+# -- postings ----------------------------------------------------------------
+
+def posting_leg_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Loadable postings whose debit and credit amounts disagree."""
+    from saldo.operators.quality import posting_leg_mismatch as mismatch
+
+    return mismatch(_sources(spark, folder).postings)
+
+
+def duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw posting rows that occur more than once."""
+    from saldo.operators.quality import duplicate_postings as dups
+
+    return dups(X.read_extract(spark, folder, X.POSTINGS))
+
+
+def orphan_posting_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs on accounts the account dimension does not know."""
+    from saldo.operators.quality import orphan_posting_legs as orphans
+
+    src = _sources(spark, folder)
+    return orphans(src.postings, src.accounts)
+
+
+def postings_outside_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs on known accounts dated when no version is valid."""
+    from saldo.operators.quality import postings_outside_validity as outside
+
+    src = _sources(spark, folder)
+    return outside(src.postings, src.accounts)
+
+
+def self_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings debiting and crediting the same account."""
+    from saldo.operators.quality import self_postings as selfp
+
+    return selfp(_sources(spark, folder).postings)
+
+
+# -- analyses ----------------------------------------------------------------
+
+def daily_posting_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings and distinct accounts per day of the span, zero days included."""
+    from saldo.operators import analytics as A
+
+    return A.daily_posting_activity(_sources(spark, folder).postings, SPAN_START, SPAN_END)
+
+
+def counterparty_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct counterparties per account and the top one's share."""
+    from saldo.operators import analytics as A
+
+    return A.counterparty_concentration(_sources(spark, folder).postings)
+
+
+def domestic_foreign_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rouble turnover of rouble, foreign and unversioned accounts."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.domestic_foreign_turnover(_turnover(src), src.accounts)
+
+
+def monthly_turnover_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly turnover per account currency."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.monthly_turnover_by_currency(_turnover(src), src.accounts)
+
+
+def top_accounts_by_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with the largest rouble turnover per ledger prefix."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.top_accounts_by_turnover(_turnover(src), src.accounts)
+
+
+def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts open on 2024-06-30 without postings in the last 90 days."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.dormant_accounts(src.postings, src.accounts, SPAN_END)
+
+
+def cross_currency_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings between accounts of different currencies, per currency pair."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.cross_currency_postings(src.postings, src.accounts)
+
+
+def signed_daily_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover as one signed balance movement per account and day."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.signed_daily_movement(_turnover(src), src.accounts)
+
+
+def turnover_posting_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover mart totals against posting totals per day and leg."""
+    from saldo.operators import analytics as A
+
+    src = _sources(spark, folder)
+    return A.turnover_posting_totals_check(src.postings, _turnover(src), SPAN_START, SPAN_END)
+
+
+def balance_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances of all accounts valid on 2024-04-15, computed for that day alone."""
+    src = _sources(spark, folder)
+    opening = B.seed_opening_balances(src.balances, src.rates, OPENING_DAY)
+    sums = TO.daily_sums(src.postings, SPAN_START, dt.date(2024, 4, 15))
+    return B.balance_as_of(src.accounts, opening, sums, src.rates, SPAN_START, dt.date(2024, 4, 15))
+
+
+def account_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """January closing = opening + signed movement, for accounts valid all month."""
+    from saldo.operators import analytics as A
+
+    store, src = _built_marts(spark, folder)
+    movement = A.signed_daily_movement(store.table(J.TURNOVER), src.accounts)
+    opening = store.table(J.BALANCE).filter(F.col("on_date") == F.lit(OPENING_DAY))
+    return A.account_reconciliation(
+        src.accounts, opening, movement, store.table(J.BALANCE), SPAN_START, dt.date(2024, 1, 31)
+    )
+
+
+def fx_revaluation_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """January rouble revaluation of foreign-currency accounts."""
+    from saldo.operators import analytics as A
+
+    store, src = _built_marts(spark, folder)
+    movement = A.signed_daily_movement(store.table(J.TURNOVER), src.accounts)
+    opening = store.table(J.BALANCE).filter(F.col("on_date") == F.lit(OPENING_DAY))
+    return A.fx_revaluation_by_account(
+        src.accounts, opening, movement, store.table(J.BALANCE), SPAN_START, dt.date(2024, 1, 31)
+    )
+
+
+def negative_side_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose balance goes below zero during the span."""
+    from saldo.operators import analytics as A
+
+    store, _ = _built_marts(spark, folder)
+    return A.negative_side_balances(_in_span(store.table(J.BALANCE)))
+
+
+def balance_break_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered month-end snapshots that disagree with computed balances."""
+    from saldo.operators import analytics as A
+
+    store, src = _built_marts(spark, folder)
+    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    return A.balance_break_days(src.balances, store.table(J.BALANCE), days)
+
+
+def trial_balance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rouble balance totals per ledger prefix and side."""
+    from saldo.operators import analytics as A
+
+    store, src = _built_marts(spark, folder)
+    return A.trial_balance_daily(_in_span(store.table(J.BALANCE)), src.accounts)
+
+
+def ledger_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances of 2024-06-30 rolled up the chart hierarchy."""
+    from saldo.operators import analytics as A
+
+    store, src = _built_marts(spark, folder)
+    return A.ledger_hierarchy_rollup(store.table(J.BALANCE), src.accounts, src.chart, SPAN_END)
+
+
+def form101_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Arithmetic checks on every monthly sheet of the span."""
+    from saldo.operators import analytics as A
+
+    return A.form101_invariant_check(form101_all_months(spark, folder))
+
+
+def report_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected and source-faithful January sheets compared measure by measure."""
+    from saldo.operators import analytics as A
+
+    return A.report_mode_differences(
+        form101_report(spark, folder), form101_report_as_written(spark, folder), R.MEASURES
+    )
