@@ -234,3 +234,66 @@ def build_reports(store: LedgerStore, sources: Sources, report_dates: list[dt.da
         periods = [report_period(d)[0] for d in dates]
         store.replace_slices(rows, table, periods)
     return store.table(table).filter(F.col("from_date").isin(periods))
+
+
+# -- report files ------------------------------------------------------------
+
+def export_report(store: LedgerStore, directory: str, run_date: dt.date, report_dates: list[dt.date] | None = None) -> str:
+    """Write the report table, sorted, to ``directory``/form101_<yyyymmdd>.csv.
+
+    Order: from_date, ledger_account (nulls last), characteristic (nulls
+    last).  Decimals keep all eight places in plain notation; nulls are
+    empty fields.  Returns the file path.
+    """
+    from saldo.sources.delimited import write_delimited
+
+    path = f"{directory.rstrip('/')}/form101_{run_date.strftime('%Y%m%d')}.csv"
+    with store.audited(f"{REPORT}_export"):
+        report = store.table(REPORT)
+        if report_dates is not None:
+            report = report.filter(F.col("from_date").isin([report_period(d)[0] for d in report_dates]))
+        write_delimited(
+            report,
+            path,
+            order=[
+                F.col("from_date").asc(),
+                F.col("ledger_account").asc_nulls_last(),
+                F.col("characteristic").asc_nulls_last(),
+                F.col("chapter").asc_nulls_last(),
+            ],
+        )
+    return path
+
+
+def import_report(store: LedgerStore, path: str) -> DataFrame:
+    """Load an exported report file into the report copy table, replacing it.
+
+    Columns are matched by header name; every field is read as text and cast
+    to its declared type, so ledger accounts stay text.  A missing file or an
+    unknown column fails the attempt (audited) and leaves the copy unchanged.
+    """
+    from saldo.sources.delimited import conform, read_delimited
+
+    spec = store.spec(REPORT_COPY)
+    with store.audited(REPORT_COPY):
+        typed = conform(read_delimited(store.spark, path), spec.columns)
+        store.replace_table(typed, REPORT_COPY)
+    return store.table(REPORT_COPY)
+
+
+def monthly_close(store: LedgerStore, extracts: X.Extracts, directory: str, report_date: dt.date, run_date: dt.date) -> DataFrame:
+    """The month-end run: load, seed, marts, report, export, import.
+
+    Each step replaces exactly what it owns (tables, days, the period, the
+    file, the copy), so a restart from any step, or a rerun of the whole job,
+    leaves the same results without duplicated rows.  Returns the copy table.
+    """
+    load_source_layer(store, extracts)
+    sources = StoreSources(store)
+    from_date, to_date, opening_day = report_period(report_date)
+    with store.audited(f"{BALANCE}_seed"):
+        seed_opening(store, sources, opening_day)
+    backfill(store, sources, from_date, to_date)
+    build_reports(store, sources, [report_date])
+    path = export_report(store, directory, run_date, [report_date])
+    return import_report(store, path)

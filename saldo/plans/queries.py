@@ -587,3 +587,50 @@ def report_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     return A.report_mode_differences(
         form101_report(spark, folder), form101_report_as_written(spark, folder), R.MEASURES
     )
+
+
+# -- report files and the month-end run --------------------------------------
+
+RUN_DATE = dt.date(2024, 2, 1)
+
+
+def _exported(spark: SparkSession, folder: str) -> tuple[LedgerStore, str]:
+    store = fresh_store(spark, "export")
+    src = _corrected_marts(spark, folder, store)
+    J.build_reports(store, src, [REPORT_DATE])
+    path = J.export_report(store, f"{store.root}/export", RUN_DATE, [REPORT_DATE])
+    return store, path
+
+
+def export_form101_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported January sheet's data lines, split into text fields."""
+    from saldo.sources.delimited import numbered_lines
+
+    _, path = _exported(spark, folder)
+    lines = numbered_lines(spark, path)
+    return lines.select("line_number", *[F.col("fields")[i].alias(c) for i, c in enumerate(R.REPORT_COLUMNS)])
+
+
+def import_form101_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The report copy table after importing the exported January sheet."""
+    store, path = _exported(spark, folder)
+    return J.import_report(store, path)
+
+
+def export_round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the sheet or of its re-imported copy without an equal row in the other."""
+    store, path = _exported(spark, folder)
+    copy = J.import_report(store, path)
+    report = store.table(J.REPORT).filter(F.col("from_date") == F.lit(dt.date(2024, 1, 1)))
+    keep = ["chapter", "ledger_account", "characteristic", "balance_out_total"]
+    only_report = report.exceptAll(copy).select(F.lit("report").alias("side"), *keep)
+    only_copy = copy.exceptAll(report).select(F.lit("copy").alias("side"), *keep)
+    return only_report.unionByName(only_copy)
+
+
+def monthly_close_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole month-end run for January, run twice; the copy table afterwards."""
+    store = fresh_store(spark, "close")
+    extracts = X.Extracts(spark, folder)
+    J.monthly_close(store, extracts, f"{store.root}/export", REPORT_DATE, RUN_DATE)
+    return J.monthly_close(store, extracts, f"{store.root}/export", REPORT_DATE, RUN_DATE)
