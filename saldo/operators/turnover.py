@@ -58,13 +58,18 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
-def daily_sums(postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def daily_sums(
+    postings: DataFrame, start: dt.date, end: dt.date, days: list[dt.date] | None = None
+) -> DataFrame:
     """Credit and debit sums per day and account in account currency.
 
     A side with no postings, or only null amounts, is null.  The date filter
-    sits on the scan (pushed down when the table is partitioned by day).
+    sits on the scan (pushed down when the table is partitioned by day);
+    ``days`` narrows the range to the listed days.
     """
     in_range = postings.filter(F.col("oper_date").between(F.lit(start), F.lit(end)))
+    if days is not None:
+        in_range = in_range.filter(F.col("oper_date").isin(list(days)))
     return (
         posting_legs(in_range)
         .groupBy("on_date", "account_rk")
@@ -76,16 +81,22 @@ def daily_sums(postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def account_turnover(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    days: list[dt.date] | None = None,
 ) -> DataFrame:
     """Turnover mart rows for [start, end], converted at the account currency's rate.
 
     The rate is that of the currency of the account's version valid on the
     day (latest start winning), taken from the rate valid that day (latest
     start, null end open); it is 1 when the account has no version, the
-    currency has no rate, or the rate is null.
+    currency has no rate, or the rate is null.  ``days`` limits the result to
+    the listed days of the range, for refreshing only days that changed.
     """
-    sums = daily_sums(postings, start, end)
+    sums = daily_sums(postings, start, end, days)
     with_currency = attach_version(
         sums,
         accounts,

@@ -589,6 +589,82 @@ def report_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- sketches, samples and the posting graph ---------------------------------
+
+def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct counterparties per account, with exact leg counts."""
+    from saldo.operators import sketches
+
+    return sketches.approx_distinct_counterparties(_sources(spark, folder).postings)
+
+
+def approx_daily_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active accounts per posting day of the span."""
+    from saldo.operators import sketches
+
+    return sketches.approx_daily_distinct_accounts(_sources(spark, folder).postings, SPAN_START, SPAN_END)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of debit amounts per ledger prefix."""
+    from saldo.operators import sketches
+
+    src = _sources(spark, folder)
+    return sketches.approx_amount_quantiles(src.postings, src.accounts)
+
+
+def approx_heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts on at least one per cent of all postings, with their share."""
+    from saldo.operators import sketches
+
+    return sketches.heavy_hitter_accounts(_sources(spark, folder).postings, 0.01)
+
+
+def sampled_posting_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one per cent sample of the loaded postings."""
+    from saldo.operators import sketches
+
+    return sketches.sample_postings(_sources(spark, folder).postings, 0.01, seed=20240101)
+
+
+def counterparty_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of accounts connected by postings, labelled by their smallest account."""
+    from saldo.operators import graph
+
+    return graph.counterparty_components(_sources(spark, folder).postings)
+
+
+FLOW_SOURCE_ACCOUNT = 101
+
+
+def fund_flow_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that money from account 101 reaches in one to three postings."""
+    from saldo.operators import graph
+
+    edges = graph.directed_edges(_sources(spark, folder).postings)
+    return graph.reach_within(edges, FLOW_SOURCE_ACCOUNT, 3)
+
+
+def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded posting with review flags and an unusualness score."""
+    from saldo.operators import scoring
+
+    src = _sources(spark, folder)
+    return scoring.posting_anomaly_scores(src.postings, src.accounts)
+
+
+FORECAST_START = dt.date(2024, 7, 1)
+FORECAST_END = dt.date(2024, 7, 31)
+
+
+def turnover_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """July 2024 daily rouble turnover forecast per ledger prefix from the span's turnover."""
+    from saldo.operators import forecast
+
+    src = _sources(spark, folder)
+    return forecast.turnover_forecast(_turnover(src), src.accounts, SPAN_START, SPAN_END, FORECAST_START, FORECAST_END)
+
+
 # -- report files and the month-end run --------------------------------------
 
 RUN_DATE = dt.date(2024, 2, 1)

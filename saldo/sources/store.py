@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,7 +210,12 @@ class LedgerStore:
         if spec.partition:
             order.append(spec.partition)
         types = dict(spec.columns)
-        return df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+        out = df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
+        if spec.partition:
+            # Group each partition's rows into few tasks; adaptive execution
+            # splits a large partition and merges small ones.
+            out = out.hint("rebalance", spec.partition)
+        return out
 
     @contextmanager
     def _overwrite_mode(self, mode: str) -> Iterator[None]:
@@ -245,36 +250,44 @@ class LedgerStore:
     ) -> None:
         """Replace the requested partitions with the rows of ``df``.
 
-        Rows outside the requested slices are an error.  Requested slices
-        with no rows are cleared.  ``staged`` checkpoints the result first,
-        for results computed from this same table.
+        One pass writes the rows with dynamic partition overwrite and, through
+        an ``Observation``, collects the slices that received rows (at most
+        one value per requested slice).  Requested slices that received none
+        are then cleared, so a recomputed day that lost all its rows ends up
+        empty.  Rows outside the requested slices are never written and raise
+        afterwards.  ``staged`` checkpoints the result first, for results
+        computed from this same table.
         """
         spec = self.spec(name)
         assert spec.partition, f"{name} is not partitioned"
         wanted = sorted(set(slices))
+        part = F.col(spec.partition)
         data = self._ordered(df, spec)
         if staged:
             data = data.checkpoint(eager=True)
-        present = {
-            r[0] for r in data.select(spec.partition).distinct().collect()
-        }
-        stray = present - set(wanted)
-        if stray:
-            raise ValueError(f"{name}: rows outside the requested slices: {sorted(stray)[:5]}")
+        seen = Observation(f"slices_{uuid.uuid4().hex[:8]}")
+        observed = data.observe(
+            seen,
+            F.collect_set(F.when(part.isin(wanted), part)).alias("present"),
+            F.count_if(~part.isin(wanted) | part.isNull()).alias("stray"),
+        ).filter(part.isin(wanted))
         fqn = self.fqn(name)
         with self._overwrite_mode("dynamic"):
-            if present:
-                data.write.insertInto(fqn, overwrite=True)
-            empty = [d for d in wanted if d not in present]
-            if empty:
-                value_cols = ", ".join(
-                    f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != spec.partition
-                )
-                for day in empty:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {fqn} PARTITION ({spec.partition} = DATE'{day.isoformat()}') "
-                        f"SELECT {value_cols} WHERE 1 = 0"
-                    )
+            observed.write.insertInto(fqn, overwrite=True)
+            metrics = seen.get
+            present = set(metrics["present"] or [])
+            for day in wanted:
+                if day not in present:
+                    self._clear_slice(spec, day)
+        if metrics["stray"]:
+            raise ValueError(f"{name}: {metrics['stray']} rows outside the requested slices were not written")
+
+    def _clear_slice(self, spec: TableSpec, day: dt.date) -> None:
+        value_cols = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != spec.partition)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.database(spec.layer)}.{spec.name} "
+            f"PARTITION ({spec.partition} = DATE'{day.isoformat()}') SELECT {value_cols} WHERE 1 = 0"
+        )
 
     def upsert(
         self,
