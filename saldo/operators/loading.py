@@ -74,6 +74,17 @@ class ExtractRules:
     def typed(self) -> list[Column]:
         return [f.value().alias(f.name) for f in self.fields]
 
+    def only(self, columns: list[str]) -> "ExtractRules":
+        """The rules of the listed columns, for an extract that carries only some of them.
+
+        Key columns must be present.
+        """
+        present = {c.lower() for c in columns}
+        missing = [k for k in (self.key or ()) if k not in present]
+        if missing:
+            raise ValueError(f"{self.table}: key columns missing from the extract: {missing}")
+        return ExtractRules(self.table, tuple(f for f in self.fields if f.name in present), self.key)
+
 
 def _text(name: str) -> Callable[[], Column]:
     return lambda: F.col(name)

@@ -89,6 +89,24 @@ class ExtractSources(Sources):
         return self._load(X.CHART)
 
 
+@dataclass
+class FrameSources(Sources):
+    """Loaded tables given as DataFrames, e.g. another source with some tables replaced."""
+
+    postings: DataFrame
+    balances: DataFrame
+    accounts: DataFrame
+    currencies: DataFrame
+    rates: DataFrame
+    chart: DataFrame
+
+    @classmethod
+    def like(cls, other: Sources, **replaced: DataFrame) -> "FrameSources":
+        frames = {name: getattr(other, name) for name in ("postings", "balances", "accounts", "currencies", "rates", "chart")}
+        frames.update(replaced)
+        return cls(**frames)
+
+
 class StoreSources(Sources):
     """Loaded tables as stored in the source layer of a store."""
 
@@ -139,6 +157,45 @@ def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
             store.upsert(L.load_extract(raw, rules), name, rules.key)
 
 
+def upsert_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
+    """Merge an extract that may lack some columns into its table by key.
+
+    The extract is checked by the rules of the columns it carries and reduced
+    to its latest line per key.  Keys only in the table keep their row, new
+    keys are inserted with nulls for the missing columns, and matched keys
+    take the incoming value of every carried column (a null overwrites)
+    while keeping the stored value of the others.
+    """
+    rules = L.RULES[name].only(raw.columns)
+    bad = L.quarantine(raw, rules)
+    for column, typ in store.spec(name, layer="qr").columns:
+        if column not in bad.columns:
+            bad = bad.withColumn(column, F.lit(None).cast(typ))
+    with store.audited(name):
+        store.replace_table(bad, name, layer="qr")
+        store.upsert(L.load_extract(raw, rules), name, rules.key, columns=rules.columns)
+
+
+def apply_posting_delivery(store: LedgerStore, raw: DataFrame, start: dt.date, end: dt.date) -> list[dt.date]:
+    """Append a new posting delivery and refresh only the turnover days it touches.
+
+    Passing rows are appended to the posting table and failing rows to its
+    quarantine; the touched days of [start, end] (at most one value per
+    day) are then recomputed from the whole posting table, whose day
+    partitions prune the scan.  Returns the refreshed days.
+    """
+    rules = L.RULES[X.POSTINGS]
+    with store.audited(X.POSTINGS):
+        store.append(L.quarantine(raw, rules), X.POSTINGS, layer="qr")
+        store.append(L.load_extract(raw, rules), X.POSTINGS)
+    touched = L.load_extract(raw, rules).filter(F.col("oper_date").between(F.lit(start), F.lit(end)))
+    days = sorted(r[0] for r in touched.select("oper_date").distinct().collect())
+    if days:
+        with store.audited(TURNOVER):
+            refresh_turnover(store, StoreSources(store), start, end, days=days)
+    return days
+
+
 def load_source_layer(store: LedgerStore, extracts: X.Extracts) -> DataFrame:
     """Load all six extracts; a failing load does not stop the others.
 
@@ -178,14 +235,21 @@ def seed_opening(store: LedgerStore, sources: Sources, day: dt.date, as_written:
         store.replace_slices(B.seed_opening_balances(sources.balances, sources.rates, day), BALANCE, [day])
 
 
-def refresh_turnover(store: LedgerStore, sources: Sources, start: dt.date, end: dt.date, as_written: bool = False) -> None:
-    """Replace each day of [start, end] in the turnover mart; empty days are cleared."""
+def refresh_turnover(
+    store: LedgerStore,
+    sources: Sources,
+    start: dt.date,
+    end: dt.date,
+    as_written: bool = False,
+    days: list[dt.date] | None = None,
+) -> None:
+    """Replace each day of [start, end] (or only ``days``) in the turnover mart; empty days are cleared."""
     start, end = as_date(start), as_date(end)
     if as_written:
         rows = TO.account_turnover_as_written(sources.postings, sources.rates, start, end)
     else:
-        rows = TO.account_turnover(sources.postings, sources.accounts, sources.rates, start, end)
-    store.replace_slices(rows, TURNOVER, day_range(start, end))
+        rows = TO.account_turnover(sources.postings, sources.accounts, sources.rates, start, end, days)
+    store.replace_slices(rows, TURNOVER, days if days is not None else day_range(start, end))
 
 
 def refresh_balances(store: LedgerStore, sources: Sources, start: dt.date, end: dt.date, as_written: bool = False) -> None:
