@@ -1,9 +1,8 @@
 """Daily rouble turnover forecast per ledger prefix, for liquidity planning.
 
 The model per prefix is a straight-line trend over the day index plus a
-day-of-week effect: the least-squares line is solved in closed form from
-five sums, and the weekday effect is the mean residual of each weekday,
-kept per prefix as a seven-entry map.  History is dense (days without turnover count as 0), so a quiet weekend
+day-of-week level, fitted jointly by least squares in closed form from five
+sums per prefix and weekday.  History is dense (days without turnover count as 0), so a quiet weekend
 pulls its weekday down rather than being skipped.  Everything is grouped
 aggregation over a grid whose size is prefixes x days.
 """
@@ -41,33 +40,33 @@ def daily_prefix_turnover(turnover: DataFrame, accounts: DataFrame, start: dt.da
 
 
 def fit_trend_weekly(series: DataFrame, origin: dt.date) -> DataFrame:
-    """Per prefix: intercept, slope per day and the seven weekday effects (as a map)."""
+    """Per prefix and weekday: the weekday's mean day index and level, and the prefix's common slope.
+
+    This is the least-squares fit of ``y = level(weekday) + slope * t``: the
+    slope pools the within-weekday covariances, so a weekly pattern does not
+    bend the trend.  Five sums per (prefix, weekday) are all it needs.
+    """
     t = F.datediff(F.col("on_date"), F.lit(origin)).cast("double")
     y = F.col("turnover_rub")
-    sums = series.groupBy("ledger_prefix").agg(
+    per_weekday = series.groupBy("ledger_prefix", F.dayofweek("on_date").alias("weekday")).agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum(t).alias("st"),
         F.sum(y).alias("sy"),
         F.sum(t * y).alias("sty"),
         F.sum(t * t).alias("stt"),
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    line = sums.select(
-        "ledger_prefix",
-        slope.alias("slope"),
-        ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("intercept"),
-    )
-    residual = series.join(line, "ledger_prefix").select(
+    moments = per_weekday.select(
         "ledger_prefix",
-        F.dayofweek("on_date").alias("weekday"),
-        (y - F.col("intercept") - F.col("slope") * t).alias("residual"),
+        "weekday",
+        (F.col("st") / F.col("n")).alias("mean_t"),
+        (F.col("sy") / F.col("n")).alias("mean_y"),
+        (F.col("sty") - F.col("st") * F.col("sy") / F.col("n")).alias("sxy"),
+        (F.col("stt") - F.col("st") * F.col("st") / F.col("n")).alias("sxx"),
     )
-    weekly = residual.groupBy("ledger_prefix", "weekday").agg(F.avg("residual").alias("effect"))
-    effects = weekly.groupBy("ledger_prefix").agg(
-        F.map_from_entries(F.collect_list(F.struct("weekday", "effect"))).alias("weekday_effect")
+    slopes = moments.groupBy("ledger_prefix").agg(
+        F.when(F.sum("sxx") > 0, F.sum("sxy") / F.sum("sxx")).otherwise(F.lit(0.0)).alias("slope")
     )
-    return line.join(effects, "ledger_prefix", "left")
+    return moments.join(slopes, "ledger_prefix").select("ledger_prefix", "weekday", "mean_t", "mean_y", "slope")
 
 
 def turnover_forecast(
@@ -80,19 +79,19 @@ def turnover_forecast(
 ) -> DataFrame:
     """Forecast daily rouble turnover per ledger prefix for [horizon_start, horizon_end].
 
-    Columns: ledger_prefix, on_date, forecast_rub (never negative), trend_rub
-    (the trend line alone), weekday_effect_rub.
+    Columns: ledger_prefix, on_date, forecast_rub (never negative) and
+    trend_per_day (the fitted daily change).
     """
     series = daily_prefix_turnover(turnover, accounts, history_start, history_end)
     model = fit_trend_weekly(series, history_start)
+    horizon = model.select(
+        "*", F.explode(F.sequence(F.lit(horizon_start), F.lit(horizon_end))).alias("on_date")
+    ).filter(F.dayofweek("on_date") == F.col("weekday"))
     t = F.datediff(F.col("on_date"), F.lit(history_start)).cast("double")
-    trend = F.col("intercept") + F.col("slope") * t
-    effect = F.coalesce(F.col("weekday_effect")[F.dayofweek("on_date")], F.lit(0.0))
-    horizon = model.withColumn("on_date", F.explode(F.sequence(F.lit(horizon_start), F.lit(horizon_end))))
+    level = F.col("mean_y") + F.col("slope") * (t - F.col("mean_t"))
     return horizon.select(
         "ledger_prefix",
         "on_date",
-        F.greatest(trend + effect, F.lit(0.0)).alias("forecast_rub"),
-        trend.alias("trend_rub"),
-        effect.alias("weekday_effect_rub"),
+        F.greatest(level, F.lit(0.0)).alias("forecast_rub"),
+        F.col("slope").alias("trend_per_day"),
     )
