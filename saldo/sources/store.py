@@ -153,6 +153,8 @@ class LedgerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._known: set[str] = set()
+        self._layers: set[str] = set()
 
     # -- naming -----------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -164,8 +166,9 @@ class LedgerStore:
         return SPECS[name]
 
     def fqn(self, name: str, layer: str | None = None) -> str:
+        """The table's catalog name; the table is created on first use."""
         spec = self.spec(name, layer)
-        return f"{self.database(spec.layer)}.{spec.name}"
+        return self._ensure(spec)
 
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
@@ -177,23 +180,28 @@ class LedgerStore:
         Returns the names of the tables that exist afterwards.  Partitions
         already present under a table's folder are registered.
         """
-        for layer in LAYERS:
+        self._known.clear()
+        return [self._ensure(spec) for spec in list(SPECS.values()) + list(QUARANTINE_SPECS.values())]
+
+    def _ensure(self, spec: TableSpec) -> str:
+        fqn = f"{self.database(spec.layer)}.{spec.name}"
+        if fqn in self._known:
+            return fqn
+        if spec.layer not in self._layers:
             self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'"
+                f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)} LOCATION '{self.root}/{spec.layer}'"
             )
-        names = []
-        for spec in list(SPECS.values()) + list(QUARANTINE_SPECS.values()):
-            fqn = f"{self.database(spec.layer)}.{spec.name}"
-            cols = ", ".join(f"{c} {t}" for c, t in spec.columns)
-            part = f" PARTITIONED BY ({spec.partition})" if spec.partition else ""
-            existed = self.spark.catalog.tableExists(fqn)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {fqn} ({cols}) USING parquet{part} LOCATION '{self.location(spec)}'"
-            )
-            if spec.partition and not existed and self._exists(self.location(spec)):
-                self.spark.sql(f"MSCK REPAIR TABLE {fqn}")
-            names.append(fqn)
-        return names
+            self._layers.add(spec.layer)
+        cols = ", ".join(f"{c} {t}" for c, t in spec.columns)
+        part = f" PARTITIONED BY ({spec.partition})" if spec.partition else ""
+        existed = self.spark.catalog.tableExists(fqn)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {fqn} ({cols}) USING parquet{part} LOCATION '{self.location(spec)}'"
+        )
+        if spec.partition and not existed and self._exists(self.location(spec)):
+            self.spark.sql(f"MSCK REPAIR TABLE {fqn}")
+        self._known.add(fqn)
+        return fqn
 
     def _exists(self, path: str) -> bool:
         """Whether ``path`` exists, asked through the Hadoop file system of the session."""
@@ -285,7 +293,7 @@ class LedgerStore:
     def _clear_slice(self, spec: TableSpec, day: dt.date) -> None:
         value_cols = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != spec.partition)
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.database(spec.layer)}.{spec.name} "
+            f"INSERT OVERWRITE TABLE {self._ensure(spec)} "
             f"PARTITION ({spec.partition} = DATE'{day.isoformat()}') SELECT {value_cols} WHERE 1 = 0"
         )
 
@@ -363,6 +371,4 @@ def fresh_store(spark: SparkSession, label: str = "store") -> LedgerStore:
     """A new, empty store under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     tag = uuid.uuid4().hex[:10]
-    store = LedgerStore(spark, f"{base}/saldo-{label}-{tag}", namespace=f"s{tag}_")
-    store.create_tables()
-    return store
+    return LedgerStore(spark, f"{base}/saldo-{label}-{tag}", namespace=f"s{tag}_")
