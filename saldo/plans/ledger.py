@@ -284,12 +284,45 @@ def backfill(store: LedgerStore, sources: Sources, start: dt.date, end: dt.date,
     return store.table(BALANCE).filter(F.col("on_date").between(F.lit(start), F.lit(end)))
 
 
-def build_reports(store: LedgerStore, sources: Sources, report_dates: list[dt.date], as_written: bool = False) -> DataFrame:
-    """Write Form 101 for each report date, replacing its period; returns those periods."""
+def mart_frames(
+    sources: Sources, opening_day: dt.date, start: dt.date, end: dt.date, as_written: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(balance mart, turnover mart) for [start, end] without writing tables.
+
+    The balance mart holds the seeded opening day and every day of the
+    range, as the stored mart would after a seed and a backfill.  Each mart
+    is checkpointed to the session's checkpoint folder, which cuts the
+    lineage and lets the report read it without recomputing the postings.
+    """
+    opening_day, start, end = as_date(opening_day), as_date(start), as_date(end)
+    if as_written:
+        seed = B.seed_opening_balances_as_written(sources.balances, sources.rates, opening_day)
+        turnover = TO.account_turnover_as_written(sources.postings, sources.rates, start, end).checkpoint()
+        balance = B.account_balance_as_written(sources.accounts, sources.balances, turnover, sources.rates, start, end)
+    else:
+        seed = B.seed_opening_balances(sources.balances, sources.rates, opening_day).checkpoint()
+        turnover = TO.account_turnover(sources.postings, sources.accounts, sources.rates, start, end).checkpoint()
+        balance = B.account_balance(sources.accounts, seed, turnover, sources.rates, start, end)
+    return seed.select(*B.BALANCE_COLUMNS).unionByName(balance.select(*B.BALANCE_COLUMNS)).checkpoint(), turnover
+
+
+def build_reports(
+    store: LedgerStore,
+    sources: Sources,
+    report_dates: list[dt.date],
+    as_written: bool = False,
+    marts: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Write Form 101 for each report date, replacing its period; returns those periods.
+
+    ``marts`` gives (balance mart, turnover mart) as DataFrames; by default
+    they are the store's mart tables.
+    """
     dates = [as_date(d) for d in report_dates]
     table = REPORT_AS_WRITTEN if as_written else REPORT
     with store.audited(table):
-        marts = (store.table(BALANCE), store.table(TURNOVER))
+        if marts is None:
+            marts = (store.table(BALANCE), store.table(TURNOVER))
         if as_written:
             assert len(dates) == 1
             rows = R.form101_report_as_written(sources.accounts, sources.chart, *marts, dates[0])

@@ -177,34 +177,28 @@ def backfill_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------
 
-def _corrected_marts(spark: SparkSession, folder: str, store: LedgerStore) -> J.ExtractSources:
+def _mart_frames(spark: SparkSession, folder: str, as_written: bool = False):
+    """Loaded sources and the (balance, turnover) marts of the span, checkpointed, no tables written."""
     src = _sources(spark, folder)
-    J.seed_opening(store, src, OPENING_DAY)
-    J.backfill(store, src, SPAN_START, SPAN_END)
-    return src
+    return src, J.mart_frames(src, OPENING_DAY, SPAN_START, SPAN_END, as_written)
 
 
 def form101_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The January turnover sheet from the corrected marts."""
-    store = fresh_store(spark, "report")
-    src = _corrected_marts(spark, folder, store)
-    return J.build_reports(store, src, [REPORT_DATE])
+    """The January turnover sheet from the corrected marts, written to the report table."""
+    src, marts = _mart_frames(spark, folder)
+    return J.build_reports(fresh_store(spark, "report"), src, [REPORT_DATE], marts=marts)
 
 
 def form101_all_months(spark: SparkSession, folder: str) -> DataFrame:
     """The turnover sheet of every month of the span, in one pass over the marts."""
-    store = fresh_store(spark, "report")
-    src = _corrected_marts(spark, folder, store)
-    return J.build_reports(store, src, MONTHLY_REPORT_DATES)
+    src, marts = _mart_frames(spark, folder)
+    return J.build_reports(fresh_store(spark, "report"), src, MONTHLY_REPORT_DATES, marts=marts)
 
 
 def form101_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The January sheet with the source procedure's multiplying joins, in closed form."""
-    store = fresh_store(spark, "report")
-    src = _sources(spark, folder)
-    J.seed_opening(store, src, OPENING_DAY, as_written=True)
-    J.backfill(store, src, SPAN_START, SPAN_END, as_written=True)
-    return J.build_reports(store, src, [REPORT_DATE], as_written=True)
+    src, marts = _mart_frames(spark, folder, as_written=True)
+    return J.build_reports(fresh_store(spark, "report"), src, [REPORT_DATE], as_written=True, marts=marts)
 
 
 # -- rates -----------------------------------------------------------------
@@ -225,11 +219,10 @@ def _turnover(src: J.ExtractSources) -> DataFrame:
     return TO.account_turnover(src.postings, src.accounts, src.rates, SPAN_START, SPAN_END)
 
 
-def _built_marts(spark: SparkSession, folder: str) -> tuple[LedgerStore, J.ExtractSources]:
-    """A fresh store holding the seed, turnover and balance marts for the span."""
-    store = fresh_store(spark, "marts")
-    src = _corrected_marts(spark, folder, store)
-    return store, src
+def _built_marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, J.ExtractSources]:
+    """The corrected balance mart (opening day and span), the turnover mart and the loaded sources."""
+    src, (balance, turnover) = _mart_frames(spark, folder)
+    return balance, turnover, src
 
 
 # -- checks on the loads -----------------------------------------------------
@@ -520,57 +513,53 @@ def account_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """January closing = opening + signed movement, for accounts valid all month."""
     from saldo.operators import analytics as A
 
-    store, src = _built_marts(spark, folder)
-    movement = A.signed_daily_movement(store.table(J.TURNOVER), src.accounts)
-    opening = store.table(J.BALANCE).filter(F.col("on_date") == F.lit(OPENING_DAY))
-    return A.account_reconciliation(
-        src.accounts, opening, movement, store.table(J.BALANCE), SPAN_START, dt.date(2024, 1, 31)
-    )
+    balance, turnover, src = _built_marts(spark, folder)
+    movement = A.signed_daily_movement(turnover, src.accounts)
+    opening = balance.filter(F.col("on_date") == F.lit(OPENING_DAY))
+    return A.account_reconciliation(src.accounts, opening, movement, balance, SPAN_START, dt.date(2024, 1, 31))
 
 
 def fx_revaluation_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """January rouble revaluation of foreign-currency accounts."""
     from saldo.operators import analytics as A
 
-    store, src = _built_marts(spark, folder)
-    movement = A.signed_daily_movement(store.table(J.TURNOVER), src.accounts)
-    opening = store.table(J.BALANCE).filter(F.col("on_date") == F.lit(OPENING_DAY))
-    return A.fx_revaluation_by_account(
-        src.accounts, opening, movement, store.table(J.BALANCE), SPAN_START, dt.date(2024, 1, 31)
-    )
+    balance, turnover, src = _built_marts(spark, folder)
+    movement = A.signed_daily_movement(turnover, src.accounts)
+    opening = balance.filter(F.col("on_date") == F.lit(OPENING_DAY))
+    return A.fx_revaluation_by_account(src.accounts, opening, movement, balance, SPAN_START, dt.date(2024, 1, 31))
 
 
 def negative_side_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose balance goes below zero during the span."""
     from saldo.operators import analytics as A
 
-    store, _ = _built_marts(spark, folder)
-    return A.negative_side_balances(_in_span(store.table(J.BALANCE)))
+    balance, _, _ = _built_marts(spark, folder)
+    return A.negative_side_balances(_in_span(balance))
 
 
 def balance_break_days(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered month-end snapshots that disagree with computed balances."""
     from saldo.operators import analytics as A
 
-    store, src = _built_marts(spark, folder)
+    balance, _, src = _built_marts(spark, folder)
     days = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
-    return A.balance_break_days(src.balances, store.table(J.BALANCE), days)
+    return A.balance_break_days(src.balances, balance, days)
 
 
 def trial_balance_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rouble balance totals per ledger prefix and side."""
     from saldo.operators import analytics as A
 
-    store, src = _built_marts(spark, folder)
-    return A.trial_balance_daily(_in_span(store.table(J.BALANCE)), src.accounts)
+    balance, _, src = _built_marts(spark, folder)
+    return A.trial_balance_daily(_in_span(balance), src.accounts)
 
 
 def ledger_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Balances of 2024-06-30 rolled up the chart hierarchy."""
     from saldo.operators import analytics as A
 
-    store, src = _built_marts(spark, folder)
-    return A.ledger_hierarchy_rollup(store.table(J.BALANCE), src.accounts, src.chart, SPAN_END)
+    balance, _, src = _built_marts(spark, folder)
+    return A.ledger_hierarchy_rollup(balance, src.accounts, src.chart, SPAN_END)
 
 
 def form101_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -672,8 +661,8 @@ RUN_DATE = dt.date(2024, 2, 1)
 
 def _exported(spark: SparkSession, folder: str) -> tuple[LedgerStore, str]:
     store = fresh_store(spark, "export")
-    src = _corrected_marts(spark, folder, store)
-    J.build_reports(store, src, [REPORT_DATE])
+    src, marts = _mart_frames(spark, folder)
+    J.build_reports(store, src, [REPORT_DATE], marts=marts)
     path = J.export_report(store, f"{store.root}/export", RUN_DATE, [REPORT_DATE])
     return store, path
 
