@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from saldo.operators.joins import broadcast_if_small
 
-MAX_ROUNDS = 200
-
 
 def undirected_edges(postings: DataFrame) -> DataFrame:
     """Distinct links (src, dst) in both directions between different accounts."""
@@ -39,17 +37,19 @@ def posting_nodes(postings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Each round a node takes the smallest label among itself and its
     neighbours, then jumps to its label's own label (pointer jumping), which
-    roughly halves the remaining distance.  Rounds stop when no label
-    changes; the result is exact.  Columns: node, component.
+    roughly halves the remaining distance.  Labels only decrease and are
+    bounded below by the component's smallest node, so the rounds end; they
+    stop when no label changes and the result is exact.  Columns: node,
+    component.
     """
     edges = edges.checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -70,7 +70,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = nxt
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def counterparty_components(postings: DataFrame) -> DataFrame:
