@@ -1,5 +1,7 @@
 -- Loaded ledger tables and marts over the raw extracts, in DuckDB SQL.
 -- This prefix is a WITH list; each check query continues it.
+-- Doubles become decimals through their shortest decimal text, rounded half
+-- away from zero: 42777026578.07 stays 42777026578.07000000.
 WITH
 posting_typed AS (
     SELECT
@@ -7,8 +9,8 @@ posting_typed AS (
              THEN try_strptime(oper_date, '%d-%m-%Y')::DATE END AS oper_date,
         credit_account_rk,
         debet_account_rk,
-        credit_amount::DECIMAL(23,8) AS credit_amount,
-        debet_amount::DECIMAL(23,8) AS debet_amount
+        credit_amount::VARCHAR::DECIMAL(23,8) AS credit_amount,
+        debet_amount::VARCHAR::DECIMAL(23,8) AS debet_amount
     FROM ft_posting_f
 ),
 posting_ok AS (
@@ -20,7 +22,7 @@ balance_ok AS (
         SELECT
             CASE WHEN regexp_full_match(on_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
                  THEN try_strptime(on_date, '%d.%m.%Y')::DATE END AS on_date,
-            account_rk, currency_rk, balance_out::DECIMAL(23,8) AS balance_out, line_no
+            account_rk, currency_rk, balance_out::VARCHAR::DECIMAL(23,8) AS balance_out, line_no
         FROM ft_balance_f
     ) b
     WHERE on_date IS NOT NULL AND account_rk IS NOT NULL
@@ -64,7 +66,7 @@ rate_ok AS (
                  THEN try_strptime(data_actual_date, '%Y-%m-%d')::DATE END AS data_actual_date,
             CASE WHEN regexp_full_match(data_actual_end_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                  THEN try_strptime(data_actual_end_date, '%Y-%m-%d')::DATE END AS data_actual_end_date,
-            currency_rk, reduced_cource::DECIMAL(14,8) AS reduced_cource, code_iso_num, line_no
+            currency_rk, reduced_cource::VARCHAR::DECIMAL(14,8) AS reduced_cource, code_iso_num, line_no
         FROM md_exchange_rate_d
     ) r
     WHERE data_actual_date IS NOT NULL AND currency_rk IS NOT NULL
