@@ -52,11 +52,18 @@ class Sources:
 
 
 class ExtractSources(Sources):
-    """Loaded tables computed from raw extracts by the load rules, without writing."""
+    """Loaded tables computed from raw extracts by the load rules, without writing.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The dimension tables (accounts, currencies, rates, chart) are checked,
+    de-duplicated and checkpointed once on first use, since one job reads
+    them several times; postings and balances stay lazy and are read where
+    they are used, with their filters pushed to the scan.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, materialize_dimensions: bool = True):
         self.spark = spark
         self.extracts = X.Extracts(spark, folder)
+        self.materialize_dimensions = materialize_dimensions
 
     def raw(self, name: str) -> DataFrame:
         return self.extracts[name]
@@ -64,6 +71,10 @@ class ExtractSources(Sources):
     def _load(self, name: str) -> DataFrame:
         return L.load_extract(self.extracts[name], L.RULES[name])
 
+    def _dimension(self, name: str) -> DataFrame:
+        loaded = self._load(name)
+        return loaded.checkpoint(eager=True) if self.materialize_dimensions else loaded
+
     @cached_property
     def postings(self) -> DataFrame:
         return self._load(X.POSTINGS)
@@ -74,19 +85,19 @@ class ExtractSources(Sources):
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return self._load(X.ACCOUNTS)
+        return self._dimension(X.ACCOUNTS)
 
     @cached_property
     def currencies(self) -> DataFrame:
-        return self._load(X.CURRENCIES)
+        return self._dimension(X.CURRENCIES)
 
     @cached_property
     def rates(self) -> DataFrame:
-        return self._load(X.RATES)
+        return self._dimension(X.RATES)
 
     @cached_property
     def chart(self) -> DataFrame:
-        return self._load(X.CHART)
+        return self._dimension(X.CHART)
 
 
 @dataclass
