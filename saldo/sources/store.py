@@ -317,6 +317,14 @@ class LedgerStore:
         key = list(key)
         carried = [c for c in (columns or incoming.columns) if c not in key]
         target = self.table(name)
+        if target.limit(1).count() == 0:
+            # Nothing to merge with: the incoming rows are the table.
+            present = set(key) | set(carried)
+            filled = incoming.select(
+                *[F.col(c) if c in present else F.lit(None).cast(t).alias(c) for c, t in spec.columns]
+            )
+            self.replace_table(filled, name)
+            return
         inc = incoming.select(*key, *[F.col(c).alias(f"_in_{c}") for c in carried], F.lit(True).alias("_in"))
         merged = target.join(inc, key, "full")
         out = []
