@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import day_range
 from saldo.operators import balance as B
 from saldo.operators import form101 as R
 from saldo.operators import loading as L
