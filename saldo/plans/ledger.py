@@ -8,10 +8,11 @@ The jobs write to a ``LedgerStore`` and record an audit row per attempt.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date, day_range, report_period
@@ -151,21 +152,40 @@ class StoreSources(Sources):
 
 # -- loads -----------------------------------------------------------------
 
-def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
+def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> dict[str, int]:
     """Load one raw extract into its source table, with quarantine and audit.
 
     Failing rows replace the table's quarantine.  Postings replace the whole
     posting table; keyed extracts are upserted by key, the latest line
     winning.  Nothing is written if the extract cannot be read.
+
+    Returns rows_read, rows_rejected, rows_superseded and rows_loaded.  The
+    first two are observed while the quarantine is written, so counting
+    costs no extra pass over the extract; rows_loaded is the table's row
+    count afterwards and the rest are superseded lines.
     """
     rules = L.RULES[name]
+    seen = Observation(f"load_{name}_{uuid.uuid4().hex[:8]}")
+    checked = L.with_reason(raw, rules).observe(
+        seen,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
+    )
     with store.audited(name):
-        bad = L.quarantine(raw, rules)
-        store.replace_table(bad, name, layer="qr")
+        store.replace_table(checked.filter(F.col("reason").isNotNull()), name, layer="qr")
         if rules.key is None:
             store.replace_table(L.load_extract(raw, rules), name)
         else:
             store.upsert(L.load_extract(raw, rules), name, rules.key)
+    metrics = seen.get
+    loaded = store.table(name).count()
+    read, rejected = int(metrics["rows_read"]), int(metrics["rows_rejected"])
+    return {
+        "rows_read": read,
+        "rows_rejected": rejected,
+        "rows_superseded": read - rejected - loaded,
+        "rows_loaded": loaded,
+    }
 
 
 def upsert_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
@@ -218,18 +238,17 @@ def load_source_layer(store: LedgerStore, extracts: X.Extracts) -> DataFrame:
     counts = []
     for name in X.EXTRACT_NAMES:
         try:
-            raw = extracts[name]
-            load_extract_into(store, raw, name)
-            counts.append(L.load_counts(raw, L.RULES[name]))
+            c = load_extract_into(store, extracts[name], name)
+            counts.append((name, c["rows_read"], c["rows_rejected"], c["rows_superseded"], c["rows_loaded"]))
         except Exception as exc:  # the audit row is already written
             failures.append((name, exc))
     if failures:
         name, exc = failures[0]
         raise RuntimeError(f"load of {name} failed") from exc
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return store.spark.createDataFrame(
+        counts,
+        "table_name string, rows_read bigint, rows_rejected bigint, rows_superseded bigint, rows_loaded bigint",
+    )
 
 
 # -- marts -----------------------------------------------------------------
