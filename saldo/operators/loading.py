@@ -242,10 +242,13 @@ def superseded_lines(raw: DataFrame, rules: ExtractRules) -> DataFrame:
     same = F.lit(True)
     for c in values:
         same = same & F.col(c).eqNullSafe(F.col(f"w_{c}"))
+    # A line delivered twice appears twice with one line_no; its copies are
+    # equal, so ``distinct`` reports the line once.
     return (
         rows.join(winners, list(rules.key), "inner")
         .filter(F.col(LINE_NO) < F.col("winner_line_no"))
         .select(F.col(LINE_NO), "winner_line_no", same.alias("identical"))
+        .distinct()
     )
 
 
