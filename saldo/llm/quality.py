@@ -134,8 +134,9 @@ def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     known = labels.filter(F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("_label"))
     free = documents.select("doc_id").join(known, "doc_id", "left_anti").withColumn("_label", F.lit(None).cast("int"))
     chosen = sample_rows(known, "doc_id", most).unionByName(sample_rows(free, "doc_id", most))
-    features, text, metadata = _with_features(documents.select("doc_id", "text", "source", "lang", "n_chars"))
-    found = features.join(chosen, "doc_id").select("doc_id", "_label", *text, *metadata).toPandas()
+    rows = documents.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(chosen), "doc_id")
+    features, text, metadata = _with_features(rows)
+    found = features.select("doc_id", "_label", *text, *metadata).toPandas()
     found = found.sort_values("doc_id")
     known, unknown = found[found["_label"].notna()], found[found["_label"].isna()]
     return co_train(

@@ -1,9 +1,9 @@
 """Token ids of whole texts, by the tokenizers library.
 
-Texts are cut where a byte-level BPE vocabulary always starts a new piece: at
-blanks.  Each distinct piece is encoded once per worker and then looked up,
-which is several times faster than encoding every text anew and gives the same
-ids.
+A byte-level BPE vocabulary starts a new piece at every single blank, so texts
+are cut there.  Each distinct word is encoded once per worker and then looked
+up, which is several times faster than encoding every text anew and gives the
+same ids.
 """
 
 from __future__ import annotations
@@ -19,13 +19,27 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-#: Pieces a worker remembers, about 100 MB; a full memory is emptied and filled again.
-REMEMBERED = 400_000
-PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Words a worker remembers, about 100 MB; a full memory drops all but short ones.
+REMEMBERED = 500_000
+SHORT = 8
 #: Characters that Python and the tokenizer may class differently, and the start of special tokens.
 ODD = re.compile(r"[\x1c-\x1f\x85\u180e]|<\|")
+#: Letters up to here are letters in every version of Unicode.
+LAST_LATIN = "\u024f"
 
-_encoders: dict[str, "PieceEncoder"] = {}
+
+def byte_characters() -> dict[int, str]:
+    """The characters that stand for bytes in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves, the others in turn for
+    those from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+
+
+_encoders: dict[str, "WordEncoder"] = {}
 
 
 def default_tokenizer() -> str:
@@ -33,40 +47,72 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering pieces."""
+class WordEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering words.
+
+    ``known`` has the ids of each word behind a blank.  The first word of a
+    text has none; it is looked up with a blank before it.  None stands for a
+    word that can't be encoded on its own.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
+        self.blank = self.characters[ord(" ")]
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.known: dict[str, bytes | None] = {}
+        self.ends: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _letters(self, letters: str) -> bytes:
+        """Ids of letters behind a blank: one piece, which the model takes without the steps before it."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.characters)
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(self.blank + letters)])
+
+    def _word(self, word: str) -> bytes | None:
+        letters = word.rstrip(".,")
+        if letters.isalpha() and (letters.isascii() or max(letters) <= LAST_LATIN):
+            if len(letters) == len(word):
+                return self._letters(letters)
+            end = word[len(letters) :]
+            if end not in self.ends:
+                self.ends[end] = self._whole(end)
+            return (self.known.get(letters) or self._letters(letters)) + self.ends[end]
+        text = word[1:] if word[:1] == " " else " " + word
+        if text in ("", " ") or text.lstrip(" ")[:1].isspace() or ODD.search(text):
+            return None
+        return self._whole(text)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if ODD.search(text):
-            return self._encode([text])[0]
-        pieces = PIECE.findall(text)
+        words = text.split(" ")
+        words[0] = " " + words[0]
         known = self.known
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(known.__getitem__, pieces))
-
-
-def encoder(path: str) -> PieceEncoder:
+        new = set(words).difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            # Common words are short, so keep those.
+            short = {w: ids for w, ids in known.items() if len(w) <= SHORT}
+            known.clear()
+            known.update(short if len(short) < REMEMBERED / 2 else {})
+            new = set(words).difference(known)
+        for word in new:
+            known[word] = self._word(word)
+        found = list(map(known.__getitem__, words))
+        return self._whole(text) if None in found else b"".join(found)
+
+
+def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file; it outlives single tasks."""
     if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
+        _encoders[path] = WordEncoder(path)
     return _encoders[path]
 
 

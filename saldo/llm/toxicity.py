@@ -130,10 +130,10 @@ class Reader:
         return np.fromiter(found, np.int64, len(found))
 
 
-def train_toxicity(labelled: DataFrame, most: int = TRAINING_ROWS) -> FactorizationMachine:
-    """Learn from ``labelled`` (doc_id, text, toxic); rows without label are left out.
+def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> FactorizationMachine:
+    """Learn from ``documents`` and their ``labels`` (doc_id, toxic); null labels are left out.
 
-    At most ``most`` rows are read, chosen by hash of doc_id.
+    At most ``most`` labels are used, chosen by hash of doc_id.
     """
 
     @F.pandas_udf("array<int>")
@@ -142,9 +142,9 @@ def train_toxicity(labelled: DataFrame, most: int = TRAINING_ROWS) -> Factorizat
         for batch in texts:
             yield pd.Series([reader.rows(t).astype(np.int32) for t in batch], dtype=object)
 
-    rows = labelled.filter(F.col("toxic").isNotNull())
-    chosen = sample_rows(rows.select("doc_id", "toxic"), "doc_id", most)
-    found = chosen.join(rows.select("doc_id", "text"), "doc_id").select("toxic", terms("text").alias("terms")).toPandas()
+    chosen = sample_rows(labels.filter(F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id", most)
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = rows.select("toxic", terms("text").alias("terms")).toPandas()
     return fit(list(found["terms"]), found["toxic"].to_numpy(dtype=float))
 
 
@@ -167,8 +167,7 @@ def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Documents are held out by checksum of their id, whether labelled or not.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    learn = labels.select("doc_id", "toxic").filter(~held_out).join(documents.select("doc_id", "text"), "doc_id")
-    model = train_toxicity(learn)
+    model = train_toxicity(documents, labels.filter(~held_out))
     return documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int")
     )
