@@ -30,6 +30,8 @@ SOURCE_CELLS = 32
 LANGUAGE_CELLS = 8
 LEAST_QUALITY = 0.5
 
+#: Before the names of the columns that features take for a while.
+OWN = "_feature_"
 #: Share of words or characters with each trait.
 TRAITS = {
     "marks": r"[#$%&*|!<>{}=~^@]",
@@ -41,12 +43,22 @@ TRAITS = {
 }
 
 
-def text_features(text: Column) -> dict[str, Column]:
-    """What the text looks like, as numbers near 0 to 1; null counts as empty."""
+def text_counts(text: Column) -> Column:
+    """Length, words and traits of a text, each counted once; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    own = {name: F.log1p(10 * F.regexp_count(text, F.lit(p)) / (words + 1)) for name, p in TRAITS.items()}
-    return own | {"word_length": F.length(text) / (words + 1) / 10, "empty": (words == 0).cast("double")}
+    counts = {"length": F.length(text), "words": F.regexp_count(text, F.lit(r"\S+"))}
+    counts |= {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in TRAITS.items()}
+    return F.struct(*[c.alias(OWN + "n_" + n) for n, c in counts.items()])
+
+
+def text_features() -> dict[str, Column]:
+    """What the text looks like, as numbers near 0 to 1, from the columns of `text_counts`."""
+    count = {n: F.col(f"{OWN}n_{n}") for n in ("length", "words", *TRAITS)}
+    own = {name: F.log1p(10 * count[name] / (count["words"] + 1)) for name in TRAITS}
+    return own | {
+        "word_length": count["length"] / (count["words"] + 1) / 10,
+        "empty": (count["words"] == 0).cast("double"),
+    }
 
 
 def metadata_features(source: Column, lang: Column, n_chars: Column) -> dict[str, Column]:
@@ -118,13 +130,14 @@ def co_train(
     return QualityModel(weights[0], weights[1], joint, exchanged)
 
 
-#: Before the names of the columns that features take for a while.
-OWN = "_feature_"
-
-
 def _with_features(documents: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """``documents`` with all features, and the names of each view's columns."""
-    text = {OWN + n: c for n, c in text_features(F.col("text")).items()}
+    """``documents`` with all features, and the names of each view's columns.
+
+    The counts come through a generator, which keeps the optimizer from
+    repeating them in each expression and filter that uses them.
+    """
+    documents = documents.select("*", F.inline(F.array(text_counts(F.col("text")))))
+    text = {OWN + n: c for n, c in text_features().items()}
     metadata = {OWN + n: c for n, c in metadata_features(F.col("source"), F.col("lang"), F.col("n_chars")).items()}
     return documents.withColumns(text | metadata), [*text], [*metadata]
 
