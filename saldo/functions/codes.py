@@ -16,17 +16,17 @@ def normalize_currency_code(text: Column | str) -> Column:
     Empty text and null give null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(col, r"[.\-]", "")
-    number = col.try_cast("decimal(38,10)")
-    numeric = stripped.rlike(r"^[0-9]+$") & number.isNotNull()
-    whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).cast("decimal(38,0)")
-    magnitude = F.abs(whole).cast("string")
+    numeric = col.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    # The text's own digits, so that no code is rounded or too long for a number type.
+    digits = F.regexp_replace(F.regexp_extract(col, r"^-?([0-9]*)", 1), r"^0+(?=[0-9])", "")
+    magnitude = F.when(digits == "", "0").otherwise(digits)
+    below = col.startswith("-") & (magnitude != "0")
     # lpad would cut longer text, so pad only what is short.
     positive = F.when(F.length(magnitude) < 3, F.lpad(magnitude, 3, "0")).otherwise(magnitude)
     negative = F.concat(
         F.lit("-"), F.when(F.length(magnitude) < 2, F.lpad(magnitude, 2, "0")).otherwise(magnitude)
     )
-    padded = F.when(whole < 0, negative).otherwise(positive)
+    padded = F.when(below, negative).otherwise(positive)
     return (
         F.when(col.isNull() | (col == ""), F.lit(None).cast("string"))
         .when(numeric, padded)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import WIDE
 from saldo.functions.sides import ASSET, LIABILITY, is_domestic, signed
-from saldo.operators.joins import broadcast_if_small
 from saldo.operators.quality import legs
 from saldo.operators.rates import days_frame
 from saldo.operators.validity import attach_version, latest_version, valid_on, versions_for_keys
@@ -324,7 +323,7 @@ def ledger_hierarchy_rollup(balances: DataFrame, accounts: DataFrame, chart: Dat
     versions = valid_on(accounts, day, key="account_rk").select(
         "account_rk", F.substring("account_number", 1, 5).alias("prefix")
     )
-    entries = broadcast_if_small(
+    entries = (
         valid_on(chart, day, key="ledger_account", start="start_date", end="end_date", open_ended=True).select(
             F.col("ledger_account").cast("string").alias("prefix"), "ledger_account", "ledger1_account", "chapter"
         )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY, to_roubles
 from saldo.functions.sides import signed
-from saldo.operators.joins import broadcast_if_small
 from saldo.operators.rates import daily_rate_any_currency, rate_calendar, rates_on_day
 from saldo.operators.validity import attach_version, valid_on, version_days
 
@@ -33,7 +32,7 @@ def seed_opening_balances(balances: DataFrame, rates: DataFrame, day: dt.date) -
     value is null or the currency is null.  Accounts are not consulted.
     """
     snap = balances.filter(F.col("on_date") == F.lit(day))
-    rate = broadcast_if_small(rates_on_day(rates, day).select("currency_rk", "rate"))
+    rate = rates_on_day(rates, day).select("currency_rk", "rate")
     joined = snap.join(rate, "currency_rk", "left")
     return joined.select(
         "on_date",
@@ -49,7 +48,7 @@ def seed_opening_balances_as_written(balances: DataFrame, rates: DataFrame, day:
     valid = (F.col("data_actual_date") <= F.lit(day)) & (
         F.col("data_actual_end_date").isNull() | (F.col("data_actual_end_date") >= F.lit(day))
     )
-    matching = broadcast_if_small(rates.filter(valid).select("currency_rk", F.col("reduced_cource").alias("rate")))
+    matching = rates.filter(valid).select("currency_rk", F.col("reduced_cource").alias("rate"))
     joined = snap.join(matching, "currency_rk", "left")
     return joined.select(
         "on_date",
@@ -64,6 +63,20 @@ def movement(debit: Column, credit: Column) -> Column:
     return F.coalesce(debit, F.lit(0)) - F.coalesce(credit, F.lit(0))
 
 
+def valid_movement(turnover: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per account: debit less credit (``carried``) over the days of [start, end] on which it has a version."""
+    versions = accounts.select(
+        F.col("account_rk").alias("_account"), F.col("data_actual_date").alias("_from"), F.col("data_actual_end_date").alias("_to")
+    )
+    valid = (F.col("account_rk") == F.col("_account")) & F.col("on_date").between(F.col("_from"), F.col("_to"))
+    return (
+        turnover.filter(F.col("on_date").between(F.lit(start), F.lit(end)))
+        .join(versions, valid, "left_semi")
+        .groupBy("account_rk")
+        .agg(F.sum(movement(F.col("debet_amount"), F.col("credit_amount"))).alias("carried"))
+    )
+
+
 def account_balance(
     accounts: DataFrame,
     opening: DataFrame,
@@ -71,6 +84,7 @@ def account_balance(
     rates: DataFrame,
     start: dt.date,
     end: dt.date,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Dense daily closing balances for [start, end].
 
@@ -80,7 +94,8 @@ def account_balance(
     the sign is that of the current day's side: asset adds debit minus credit,
     liability subtracts it, any other side gives null.  ``opening`` holds
     balance mart rows (account_rk, balance_out) of the day before ``start``;
-    a missing or null opening is 0.  Roubles use the day's rate of the
+    a missing or null opening is 0.  If ``opening`` is older, ``earlier`` has
+    the `valid_movement` of the days between.  Roubles use the day's rate of the
     version's currency (1 without one).
     """
     calendar = version_days(
@@ -95,25 +110,30 @@ def account_balance(
     rows = (
         calendar.unionByName(moves, allowMissingColumns=True)
         .unionByName(opens, allowMissingColumns=True)
-        .repartition("account_rk")
     )
+    if earlier is not None:
+        carried = earlier.select("account_rk", F.lit(start - dt.timedelta(days=1)).alias("on_date"), "carried")
+    else:
+        carried = opens.select("account_rk", "on_date", F.lit(None).cast(MONEY).alias("carried")).limit(0)
+    rows = rows.unionByName(carried, allowMissingColumns=True).repartition("account_rk")
     per_day = rows.groupBy("account_rk", "on_date").agg(
         F.max_by(F.struct("char_type", "currency_rk"), F.col("version_start")).alias("v"),
         F.sum("mv").alias("mv"),
         F.sum("opening").alias("opening"),
+        F.sum("carried").alias("carried"),
     )
     ordered = Window.partitionBy("account_rk").orderBy("on_date")
     running = per_day.select(
         "account_rk",
         "on_date",
         "v",
-        F.sum(F.when(F.col("v").isNotNull(), F.coalesce(F.col("mv"), F.lit(0))))
+        F.sum(F.when(F.col("v").isNotNull(), F.coalesce("mv", F.lit(0))).otherwise(F.lit(0)) + F.coalesce("carried", F.lit(0)))
         .over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("cum"),
         F.max("opening").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("opening"),
     ).filter(F.col("v").isNotNull() & F.col("on_date").between(F.lit(start), F.lit(end)))
     balance = (F.coalesce(F.col("opening"), F.lit(0)) + signed(F.col("v.char_type"), F.col("cum"))).cast(MONEY)
-    calendar_rates = broadcast_if_small(rate_calendar(rates, start, end).select("currency_rk", "on_date", "rate"))
+    calendar_rates = rate_calendar(rates, start, end).select("currency_rk", "on_date", "rate")
     dated = running.select(
         "on_date", "account_rk", F.col("v.currency_rk").alias("currency_rk"), balance.alias("balance_out")
     ).join(calendar_rates, ["currency_rk", "on_date"], "left")
@@ -165,7 +185,7 @@ def balance_as_of(
     balance = (
         F.coalesce(F.col("opening"), F.lit(0)) + signed(F.col("char_type"), F.coalesce(F.col("mv"), F.lit(0)))
     ).cast(MONEY)
-    rate = broadcast_if_small(rates_on_day(rates, day).select("currency_rk", "rate"))
+    rate = rates_on_day(rates, day).select("currency_rk", "rate")
     return (
         per_account.select("account_rk", "currency_rk", balance.alias("balance_out"))
         .join(rate, "currency_rk", "left")
@@ -208,7 +228,7 @@ def account_balance_as_written(
     previous = snapshots.select(
         "account_rk", F.date_add(F.col("on_date"), 1).alias("on_date"), F.col("balance_out").alias("prev")
     )
-    daily = broadcast_if_small(daily_rate_any_currency(rates, start, end).select("on_date", "rate"))
+    daily = daily_rate_any_currency(rates, start, end).select("on_date", "rate")
     joined = per_version.join(previous, ["account_rk", "on_date"], "left").join(daily, "on_date", "left")
     balance = (
         F.coalesce(F.col("prev"), F.lit(0)) + signed(F.col("char_type"), movement(F.col("debet_amount"), F.col("credit_amount")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators.joins import broadcast_if_small
 
 
 def undirected_edges(postings: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def reach_within(edges: DataFrame, start: int, max_hops: int = 3) -> DataFrame:
     frontier = reached.select("node")
     for hop in range(1, max_hops + 1):
         step = (
-            edges.join(broadcast_if_small(frontier).withColumnRenamed("node", "src"), "src")
+            edges.join(frontier.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(reached, "node", "left_anti")

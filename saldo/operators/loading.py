@@ -57,7 +57,6 @@ class ExtractRules:
     table: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] | None = None
-    extra_checks: tuple[tuple[str, str, Callable[[], Column]], ...] = field(default_factory=tuple)
 
     @property
     def columns(self) -> list[str]:
@@ -252,33 +251,6 @@ def superseded_lines(raw: DataFrame, rules: ExtractRules) -> DataFrame:
     )
 
 
-def load_counts(raw: DataFrame, rules: ExtractRules) -> DataFrame:
-    """rows_read, rows_rejected, rows_superseded and rows_loaded of one load.
-
-    A single aggregation pass: the loaded row count is the number of distinct
-    typed keys among passing rows (every passing row, for postings).
-    """
-    checked = with_reason(raw, rules)
-    ok = F.col("reason").isNull()
-    if rules.key is None:
-        loaded = F.count_if(ok)
-    else:
-        by_name = {f.name: f for f in rules.fields}
-        loaded = F.count_distinct(*[F.when(ok, by_name[k].value()) for k in rules.key])
-    totals = checked.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~ok).alias("rows_rejected"),
-        loaded.alias("rows_loaded"),
-    )
-    return totals.select(
-        F.lit(rules.table).alias("table_name"),
-        "rows_read",
-        "rows_rejected",
-        (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_loaded")).alias("rows_superseded"),
-        "rows_loaded",
-    )
-
-
 def validation_counts(raw: DataFrame, rules: ExtractRules) -> DataFrame:
     """Rows breaking each (column, rule) of an extract, before anything is written.
 

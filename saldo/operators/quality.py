@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.money import WIDE
-from saldo.operators.joins import broadcast_if_small
 from saldo.operators.rates import rate_calendar
 from saldo.operators.validity import attach_version
 
@@ -106,14 +105,14 @@ def postings_outside_validity(postings: DataFrame, accounts: DataFrame) -> DataF
 
 def accounts_without_chart(accounts: DataFrame, chart: DataFrame) -> DataFrame:
     """Account versions whose number prefix names no ledger account of any chart version."""
-    ledgers = broadcast_if_small(chart.select(F.col("ledger_account").cast("string").alias("prefix")).distinct())
+    ledgers = chart.select(F.col("ledger_account").cast("string").alias("prefix")).distinct()
     versions = accounts.select("account_rk", "data_actual_date", F.substring("account_number", 1, 5).alias("prefix"))
     return versions.join(ledgers, "prefix", "left_anti").select("account_rk", "data_actual_date", "prefix")
 
 
 def account_ledger_mapping(accounts: DataFrame, chart: DataFrame) -> DataFrame:
     """Every account version with each chart version its prefix names (none: nulls)."""
-    entries = broadcast_if_small(
+    entries = (
         chart.select(
             F.col("ledger_account").cast("string").alias("prefix"),
             "ledger_account",

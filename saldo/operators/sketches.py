@@ -103,10 +103,12 @@ def heavy_hitter_accounts(postings: DataFrame, min_share: float = 0.01) -> DataF
     return account_posting_shares(postings).filter(F.col("share") >= F.lit(min_share)).select("account_rk", "share")
 
 
-def sample_postings(postings: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+def sample_postings(postings: DataFrame, place: list[str], fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Keep each posting independently with probability ``fraction``; the seed fixes the draw.
 
-    Bernoulli sampling runs inside each task, so a repeated row is a separate
-    candidate each time it occurs and nothing is shuffled.
+    A hash of the columns ``place``, which say where the row was delivered,
+    decides.  So the draw doesn't depend on how the rows are dealt over tasks,
+    a repeated row is a separate candidate each time, and nothing is shuffled.
     """
-    return postings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1_000_000
+    return postings.filter(F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(steps)) < round(fraction * steps))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY, to_roubles
-from saldo.operators.joins import broadcast_if_small
 from saldo.operators.rates import daily_rate_any_currency, rate_calendar
 from saldo.operators.validity import attach_version
 
@@ -105,7 +104,7 @@ def account_turnover(
         unique=("on_date", "account_rk"),
         columns=["currency_rk"],
     )
-    calendar = broadcast_if_small(
+    calendar = (
         rate_calendar(rates, start, end).select("currency_rk", "on_date", "rate")
     )
     joined = with_currency.join(calendar, ["currency_rk", "on_date"], "left")
@@ -123,7 +122,7 @@ def account_turnover(
 def account_turnover_as_written(postings: DataFrame, rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Turnover as the source procedure computes it: one rate per day for all accounts."""
     sums = daily_sums(postings, start, end)
-    daily = broadcast_if_small(daily_rate_any_currency(rates, start, end).select("on_date", "rate"))
+    daily = daily_rate_any_currency(rates, start, end).select("on_date", "rate")
     joined = sums.join(daily, "on_date", "left")
     rate = F.coalesce(F.col("rate"), F.lit(1))
     return joined.select(

@@ -34,23 +34,15 @@ def attach_version(
     end: str = "data_actual_end_date",
     open_ended: bool = False,
     prefix: str = "",
-    small_dimension: bool = False,
 ) -> DataFrame:
     """Add the columns of the version valid on ``facts[day]`` (latest start wins).
 
     ``unique`` must identify a fact row.  Facts without a valid version get
     nulls.  One shuffle on ``key``; the grouping after the join reuses it.
-    ``small_dimension`` broadcasts the versions after a size check instead,
-    for dimensions with few keys (currencies) where a shuffle on the key
-    would put most facts in a few tasks.
     """
     v = versions.select(
         F.col(key).alias("_vk"), F.col(start).alias("_vs"), F.col(end).alias("_ve"), *[F.col(c).alias(f"_v_{c}") for c in columns]
     )
-    if small_dimension:
-        from saldo.operators.joins import broadcast_if_small
-
-        v = broadcast_if_small(v)
     joined = facts.join(
         v, (facts[key] == v["_vk"]) & _interval_covers(facts[day], v["_vs"], v["_ve"], open_ended), "left"
     )

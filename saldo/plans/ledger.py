@@ -285,8 +285,10 @@ def refresh_turnover(
 def refresh_balances(store: LedgerStore, sources: Sources, start: dt.date, end: dt.date, as_written: bool = False) -> None:
     """Replace each day of [start, end] in the balance mart from the turnover mart.
 
-    Corrected: carried forward from the mart's balance of the day before
-    ``start``.  As written: from the source snapshot of each previous day.
+    Corrected: carried forward from the mart's first day by all turnover
+    since, so a resumed range gives what an unbroken run gives, also for
+    accounts that were closed for a while or changed sides.  As written: from
+    the source snapshot of each previous day.
     The result reads the mart it replaces, so it is staged first.
     """
     start, end = as_date(start), as_date(end)
@@ -294,8 +296,13 @@ def refresh_balances(store: LedgerStore, sources: Sources, start: dt.date, end:
     if as_written:
         rows = B.account_balance_as_written(sources.accounts, sources.balances, turnover, sources.rates, start, end)
     else:
-        opening = store.table(BALANCE).filter(F.col("on_date") == F.lit(start - dt.timedelta(days=1)))
-        rows = B.account_balance(sources.accounts, opening, turnover, sources.rates, start, end)
+        before = store.table(BALANCE).filter(F.col("on_date") < F.lit(start))
+        first = before.agg(F.min("on_date")).first()[0]
+        opening = before.filter(F.col("on_date") == F.lit(first))
+        earlier = None
+        if first is not None and first < start - dt.timedelta(days=1):
+            earlier = B.valid_movement(turnover, sources.accounts, first + dt.timedelta(days=1), start - dt.timedelta(days=1))
+        rows = B.account_balance(sources.accounts, opening, turnover, sources.rates, start, end, earlier)
     store.replace_slices(rows, BALANCE, day_range(start, end), staged=True)
 
 
@@ -418,8 +425,10 @@ def monthly_close(store: LedgerStore, extracts: X.Extracts, directory: str, repo
     load_source_layer(store, extracts)
     sources = StoreSources(store)
     from_date, to_date, opening_day = report_period(report_date)
-    with store.audited(f"{BALANCE}_seed"):
-        seed_opening(store, sources, opening_day)
+    # Only the day before the first one is seeded; later opening days hold computed balances.
+    if not store.table(BALANCE).filter(F.col("on_date") < F.lit(opening_day)).limit(1).count():
+        with store.audited(f"{BALANCE}_seed"):
+            seed_opening(store, sources, opening_day)
     backfill(store, sources, from_date, to_date)
     build_reports(store, sources, [report_date])
     path = export_report(store, directory, run_date, [report_date])

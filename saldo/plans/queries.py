@@ -326,7 +326,7 @@ def rate_on_balance_day(spark: SparkSession, folder: str) -> DataFrame:
     b = src.balances
     with_rate = attach_version(
         b, src.rates, key="currency_rk", day="on_date", unique=("on_date", "account_rk"),
-        columns=["data_actual_date", "reduced_cource"], open_ended=True, prefix="r_", small_dimension=True,
+        columns=["data_actual_date", "reduced_cource"], open_ended=True, prefix="r_",
     )
     rate = F.coalesce(F.col("r_reduced_cource"), F.lit(1)).cast("decimal(14,8)")
     return with_rate.select(
@@ -612,7 +612,9 @@ def sampled_posting_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one per cent sample of the loaded postings."""
     from saldo.operators import sketches
 
-    return sketches.sample_postings(_sources(spark, folder).postings, 0.01, seed=20240101)
+    raw = spark.read.parquet(X.extract_path(folder, X.POSTINGS)).select("*", "_metadata.file_name", "_metadata.row_index")
+    sampled = sketches.sample_postings(raw, ["file_name", "row_index"], 0.01, seed=20240101)
+    return L.load_extract(sampled.drop("file_name", "row_index"), L.RULES[X.POSTINGS])
 
 
 def counterparty_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,9 +123,10 @@ def test_quantiles_within_rank_error(spark):
 
 def test_sample_is_reproducible_and_proportional(spark):
     rows = _random_postings(20000)
-    df = spark.createDataFrame(rows, POSTING_SCHEMA).repartition(4)
-    a = sketches.sample_postings(df, 0.01, seed=5)
-    b = sketches.sample_postings(df, 0.01, seed=5)
+    placed = [(i, *r) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(placed, f"place long, {POSTING_SCHEMA}").repartition(4)
+    a = sketches.sample_postings(df, ["place"], 0.01, seed=5)
+    b = sketches.sample_postings(df.repartition(7), ["place"], 0.01, seed=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     kept = a.count()
     n = len(rows)
