@@ -40,11 +40,14 @@ def top_k_per_group(
 def daily_posting_activity(postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per day of [start, end]: postings, distinct debit, credit and all accounts; zero days included."""
     in_range = postings.filter(F.col("oper_date").between(F.lit(start), F.lit(end)))
-    per_day = legs(in_range).groupBy("on_date").agg(
-        F.count_if(F.col("leg") == "credit").alias("postings"),
-        F.count_distinct(F.when(F.col("leg") == "debit", F.col("account_rk"))).alias("debit_accounts"),
-        F.count_distinct(F.when(F.col("leg") == "credit", F.col("account_rk"))).alias("credit_accounts"),
-        F.count_distinct("account_rk").alias("accounts"),
+    per_account = legs(in_range).groupBy("on_date", "account_rk").agg(
+        F.count_if(F.col("leg") == "credit").alias("credits"), F.count_if(F.col("leg") == "debit").alias("debits")
+    )
+    per_day = per_account.groupBy("on_date").agg(
+        F.sum("credits").alias("postings"),
+        F.count(F.when(F.col("debits") > 0, F.col("account_rk"))).alias("debit_accounts"),
+        F.count(F.when(F.col("credits") > 0, F.col("account_rk"))).alias("credit_accounts"),
+        F.count("account_rk").alias("accounts"),
     )
     days = days_frame(postings.sparkSession, start, end)
     return days.join(per_day, "on_date", "left").select(

@@ -1,7 +1,8 @@
 """Checking, cleaning and de-duplicating raw extracts before they are stored.
 
-Each extract has a rule set: required columns, date formats and text widths
-counted in characters.  A row that breaks a rule is quarantined with the first
+Each extract has a rule set: required columns, date formats, number types and
+text widths counted in characters.  Values may come typed, as from Parquet, or
+as text, as from delimited files.  A row that breaks a rule is quarantined with the first
 failing column; passing rows are typed and, for keyed extracts, reduced to the
 greatest ``line_no`` per key, which is what row-by-row upserts in file order
 would leave behind.  The de-duplication is a grouped ``max_by`` with partial
@@ -32,6 +33,7 @@ class Field:
     value: Callable[[], Column]
     required: bool = False
     date_format: str | None = None
+    number: str | None = None
     width: int | None = None
     exact_width: bool = False
 
@@ -42,9 +44,14 @@ class Field:
         """(rule, failing condition) pairs in the order they are reported."""
         out: list[tuple[str, Column]] = []
         if self.required:
-            out.append(("null", self.raw().isNull() if self.date_format else self.value().isNull()))
+            parsed = self.date_format or self.number
+            out.append(("null", self.raw().isNull() if parsed else self.value().isNull()))
             if self.date_format:
                 out.append(("date", self.raw().isNotNull() & self.value().isNull()))
+        if self.number:
+            # NaN stands for a missing number.
+            given = self.raw().isNotNull() & (self.raw().cast("string") != "NaN")
+            out.append(("type", given & self.value().isNull()))
         if self.width is not None:
             length = F.char_length(self.value())
             bad = (length != self.width) if self.exact_width else (length > self.width)
@@ -93,18 +100,19 @@ def _date(name: str, fmt: str) -> Callable[[], Column]:
     return lambda: parse_date(F.col(name), fmt)
 
 
-def _money(name: str) -> Callable[[], Column]:
-    return lambda: F.col(name).cast(MONEY)
+def _number(name: str, type_name: str, required: bool = False) -> Field:
+    """A number column; what doesn't fit ``type_name`` breaks the rule 'type'."""
+    return Field(name, lambda: F.col(name).try_cast(type_name), required=required, number=type_name)
 
 
 POSTING_RULES = ExtractRules(
     X.POSTINGS,
     (
         Field("oper_date", _date("oper_date", "d-m-yyyy"), required=True, date_format="d-m-yyyy"),
-        Field("credit_account_rk", _text("credit_account_rk"), required=True),
-        Field("debet_account_rk", _text("debet_account_rk"), required=True),
-        Field("credit_amount", _money("credit_amount")),
-        Field("debet_amount", _money("debet_amount")),
+        _number("credit_account_rk", "bigint", required=True),
+        _number("debet_account_rk", "bigint", required=True),
+        _number("credit_amount", MONEY),
+        _number("debet_amount", MONEY),
     ),
 )
 
@@ -112,9 +120,9 @@ BALANCE_RULES = ExtractRules(
     X.BALANCES,
     (
         Field("on_date", _date("on_date", "d.m.yyyy"), required=True, date_format="d.m.yyyy"),
-        Field("account_rk", _text("account_rk"), required=True),
-        Field("currency_rk", _text("currency_rk")),
-        Field("balance_out", _money("balance_out")),
+        _number("account_rk", "bigint", required=True),
+        _number("currency_rk", "bigint"),
+        _number("balance_out", MONEY),
     ),
     key=("on_date", "account_rk"),
 )
@@ -124,10 +132,10 @@ ACCOUNT_RULES = ExtractRules(
     (
         Field("data_actual_date", _date("data_actual_date", "yyyy-m-d"), required=True, date_format="yyyy-m-d"),
         Field("data_actual_end_date", _date("data_actual_end_date", "yyyy-m-d"), required=True, date_format="yyyy-m-d"),
-        Field("account_rk", _text("account_rk"), required=True),
+        _number("account_rk", "bigint", required=True),
         Field("account_number", _text("account_number"), required=True, width=20),
         Field("char_type", _text("char_type"), required=True, width=1, exact_width=True),
-        Field("currency_rk", _text("currency_rk"), required=True),
+        _number("currency_rk", "bigint", required=True),
         Field("currency_code", lambda: normalize_currency_code(F.col("currency_code")), required=True, width=3),
     ),
     key=("data_actual_date", "account_rk"),
@@ -136,7 +144,7 @@ ACCOUNT_RULES = ExtractRules(
 CURRENCY_RULES = ExtractRules(
     X.CURRENCIES,
     (
-        Field("currency_rk", _text("currency_rk"), required=True),
+        _number("currency_rk", "bigint", required=True),
         Field("data_actual_date", _date("data_actual_date", "yyyy-m-d"), required=True, date_format="yyyy-m-d"),
         Field("data_actual_end_date", _date("data_actual_end_date", "yyyy-m-d")),
         Field("currency_code", lambda: normalize_currency_code(F.col("currency_code")), width=3),
@@ -150,8 +158,8 @@ RATE_RULES = ExtractRules(
     (
         Field("data_actual_date", _date("data_actual_date", "yyyy-m-d"), required=True, date_format="yyyy-m-d"),
         Field("data_actual_end_date", _date("data_actual_end_date", "yyyy-m-d")),
-        Field("currency_rk", _text("currency_rk"), required=True),
-        Field("reduced_cource", lambda: F.col("reduced_cource").cast(RATE)),
+        _number("currency_rk", "bigint", required=True),
+        _number("reduced_cource", RATE),
         Field("code_iso_num", _text("code_iso_num"), width=3),
     ),
     key=("data_actual_date", "currency_rk"),
@@ -162,12 +170,12 @@ CHART_RULES = ExtractRules(
     (
         Field("chapter", _text("chapter"), width=1),
         Field("chapter_name", _text("chapter_name"), width=16),
-        Field("section_number", lambda: F.col("section_number").cast("int")),
+        _number("section_number", "int"),
         Field("section_name", _text("section_name"), width=22),
         Field("subsection_name", _text("subsection_name"), width=21),
-        Field("ledger1_account", lambda: F.col("ledger1_account").cast("int")),
+        _number("ledger1_account", "int"),
         Field("ledger1_account_name", _text("ledger1_account_name"), width=47),
-        Field("ledger_account", _text("ledger_account"), required=True),
+        _number("ledger_account", "bigint", required=True),
         Field("ledger_account_name", _text("ledger_account_name"), width=153),
         Field("characteristic", _text("characteristic"), width=1),
         Field("start_date", _date("start_date", "yyyy-m-d"), required=True, date_format="yyyy-m-d"),

@@ -4,10 +4,10 @@ A posting scores high when its amount is far from what its accounts usually
 move, when its legs disagree, when it moves money within one account, when
 it is a reversal (negative amount), when it is dated on a weekend, or when a
 leg is on an account the dimension does not know.  Amount typicality is
-robust: the distance from the account's median in units of its median
-absolute deviation, so a few huge postings do not hide each other.
+robust: the distance from the account's median in units of the distance
+between its quartiles, so a few huge postings do not hide each other.
 
-Per-account medians come from ``percentile_approx``, a mergeable sketch, so
+Per-account quartiles come from ``percentile_approx``, a mergeable sketch, so
 a hot account is summarised per task before the shuffle; the per-account
 statistics are then joined back on the account key.
 """
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from saldo.operators.quality import legs
 
-# Consistency constant turning a median absolute deviation into a standard
-# deviation for normally distributed data.
-MAD_TO_SIGMA = 1.4826
+# Distance between the quartiles of a normal distribution, in standard deviations.
+QUARTILES_IN_SIGMA = 1.349
 QUANTILE_ACCURACY = 1_000
 # Weights of the rule flags, in units of robust standard deviations.
 WEIGHTS = {
@@ -34,24 +33,20 @@ WEIGHTS = {
 
 
 def account_amount_profile(postings: DataFrame) -> DataFrame:
-    """Per account: legs, median absolute amount and its median absolute deviation."""
-    leg_rows = legs(postings).filter(F.col("amount").isNotNull()).select(
-        "account_rk", F.abs(F.col("amount")).cast("double").alias("size")
-    )
-    medians = leg_rows.groupBy("account_rk").agg(
-        F.count(F.lit(1)).alias("legs"),
-        F.percentile_approx("size", 0.5, QUANTILE_ACCURACY).alias("median_size"),
-    )
-    spread = (
-        leg_rows.join(medians, "account_rk")
+    """Per account: the median absolute amount and the distance between the quartiles."""
+    size = F.abs(F.col("amount")).cast("double")
+    quartiles = F.percentile_approx(size, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    return (
+        legs(postings)
+        .filter(F.col("amount").isNotNull())
         .groupBy("account_rk")
-        .agg(F.percentile_approx(F.abs(F.col("size") - F.col("median_size")), 0.5, QUANTILE_ACCURACY).alias("mad"))
+        .agg(quartiles.alias("q"))
+        .select("account_rk", F.col("q")[1].alias("median_size"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
     )
-    return medians.join(spread, "account_rk")
 
 
-def _robust_z(amount: Column, median: Column, mad: Column) -> Column:
-    scale = F.greatest(mad * F.lit(MAD_TO_SIGMA), F.lit(0.01) * F.greatest(median, F.lit(1.0)))
+def _robust_z(amount: Column, median: Column, spread: Column) -> Column:
+    scale = F.greatest(spread / F.lit(QUARTILES_IN_SIGMA), F.lit(0.01) * F.greatest(median, F.lit(1.0)))
     return F.coalesce(F.abs(F.abs(amount.cast("double")) - median) / scale, F.lit(0.0))
 
 
@@ -64,7 +59,7 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFram
         return profile.select(
             F.col("account_rk").alias(account),
             F.col("median_size").alias(f"{prefix}_median"),
-            F.col("mad").alias(f"{prefix}_mad"),
+            F.col("spread").alias(f"{prefix}_spread"),
         ).join(known.select(F.col("account_rk").alias(account), F.col("_known").alias(f"{prefix}_known")), account, "left")
 
     rows = postings.join(side("d", "debet_account_rk"), "debet_account_rk", "left").join(
@@ -79,7 +74,7 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFram
         "unknown_account": F.col("d_known").isNull() | F.col("c_known").isNull(),
     }
     amount_score = F.greatest(
-        _robust_z(d, F.col("d_median"), F.col("d_mad")), _robust_z(c, F.col("c_median"), F.col("c_mad"))
+        _robust_z(d, F.col("d_median"), F.col("d_spread")), _robust_z(c, F.col("c_median"), F.col("c_spread"))
     )
     scored = rows.select(
         "oper_date",

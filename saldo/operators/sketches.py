@@ -1,6 +1,6 @@
 """Bounded-memory summaries of the postings: distinct counts, quantiles, heavy hitters, samples.
 
-Every summary is a mergeable aggregate (HyperLogLog++ for distinct counts, the
+Every summary is a mergeable aggregate (HyperLogLog for distinct counts, the
 Greenwald-Khanna summary behind ``percentile_approx`` for quantiles), so each
 task folds its rows into a fixed-size sketch and the shuffle moves sketches,
 not rows.  A hot account or ledger prefix costs one sketch per task.
@@ -18,20 +18,23 @@ from saldo.operators.analytics import counterparty_legs
 from saldo.operators.quality import legs
 from saldo.operators.validity import latest_version
 
-# Relative standard error asked of the distinct-count sketches.
+# Relative standard error asked of the distinct counts per day.
 DISTINCT_RSD = 0.01
+# Log2 of the most registers in an account's sketch: a standard error of 0.8 %.
+# A sketch starts as a short list, so accounts with few partners stay small.
+ACCOUNT_SKETCH_SIZE = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_counterparties(postings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_counterparties(postings: DataFrame, size: int = ACCOUNT_SKETCH_SIZE) -> DataFrame:
     """Per account on any leg: its legs (exact) and an estimate of its distinct counterparties."""
     return (
         counterparty_legs(postings)
         .groupBy("account_rk")
         .agg(
             F.count(F.lit(1)).alias("postings"),
-            F.approx_count_distinct("counterparty", rsd).cast("double").alias("estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", F.lit(size))).cast("double").alias("estimate"),
         )
     )
 

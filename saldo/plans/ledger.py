@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date, day_range, report_period
@@ -21,6 +21,7 @@ from saldo.operators import form101 as R
 from saldo.operators import loading as L
 from saldo.operators import turnover as TO
 from saldo.sources import extracts as X
+from saldo.sources.delimited import conform, read_delimited, read_numbered_file, require_readable, write_delimited
 from saldo.sources.store import LedgerStore
 
 TURNOVER = "dm_account_turnover_f"
@@ -152,6 +153,22 @@ class StoreSources(Sources):
 
 # -- loads -----------------------------------------------------------------
 
+def quarantined(store: LedgerStore, bad: DataFrame, name: str) -> DataFrame:
+    """Failing rows as the quarantine table of ``name`` holds them.
+
+    ``rejected_text`` is the failing value, which may not fit its own column.
+    """
+    carried = [c for c in bad.columns if c != "reason"]
+    rejected = F.coalesce(*[F.when(F.col("reason") == c, F.col(c).cast("string")) for c in carried])
+    rows = bad.withColumn("rejected_text", rejected)
+    return rows.select(
+        *[
+            (F.col(c).try_cast(t) if c in rows.columns else F.lit(None).cast(t)).alias(c)
+            for c, t in store.spec(name, layer="qr").columns
+        ]
+    )
+
+
 def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> dict[str, int]:
     """Load one raw extract into its source table, with quarantine and audit.
 
@@ -159,10 +176,9 @@ def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> dict[str
     posting table; keyed extracts are upserted by key, the latest line
     winning.  Nothing is written if the extract cannot be read.
 
-    Returns rows_read, rows_rejected, rows_superseded and rows_loaded.  The
-    first two are observed while the quarantine is written, so counting
-    costs no extra pass over the extract; rows_loaded is the table's row
-    count afterwards and the rest are superseded lines.
+    Returns rows_read, rows_rejected, rows_superseded and rows_loaded of this
+    extract.  The first two are observed while the quarantine is written, so
+    counting them costs no extra pass.
     """
     rules = L.RULES[name]
     seen = Observation(f"load_{name}_{uuid.uuid4().hex[:8]}")
@@ -171,23 +187,36 @@ def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> dict[str
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
     )
+    rows = L.load_extract(raw, rules)
     with store.audited(name):
-        store.replace_table(checked.filter(F.col("reason").isNotNull()), name, layer="qr")
+        store.replace_table(quarantined(store, checked.filter(F.col("reason").isNotNull()), name), name, layer="qr")
         if rules.key is None:
-            store.replace_table(L.load_extract(raw, rules), name)
+            store.replace_table(rows, name)
         else:
-            store.upsert(L.load_extract(raw, rules), name, rules.key)
+            store.upsert(rows, name, rules.key)
     metrics = seen.get
-    loaded = store.table(name).count()
-    read, rejected = int(metrics["rows_read"]), int(metrics["rows_rejected"])
+    passing = int(metrics["rows_read"]) - int(metrics["rows_rejected"])
+    loaded = passing if rules.key is None else rows.count()
     return {
-        "rows_read": read,
-        "rows_rejected": rejected,
-        "rows_superseded": read - rejected - loaded,
+        "rows_read": int(metrics["rows_read"]),
+        "rows_rejected": int(metrics["rows_rejected"]),
+        "rows_superseded": passing - loaded,
         "rows_loaded": loaded,
     }
 
 
+def load_delimited_into(store: LedgerStore, path: str, name: str, encoding: str | None = None) -> dict[str, int]:
+    """Load one ';' file with a header into its source table, as `load_extract_into` does.
+
+    Columns are matched by name in any case and order.  Of lines with the same
+    key the later one wins.  ``encoding=None`` takes UTF-8, or Latin-1 for a
+    file that isn't valid UTF-8.  Reading has an audit row of its own.
+    """
+    with store.audited(f"{name}_file"):
+        raw = read_numbered_file(store.spark, path, L.RULES[name].columns, encoding)
+    return load_extract_into(store, raw, name)
+
+
 def upsert_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
     """Merge an extract that may lack some columns into its table by key.
 
@@ -198,10 +227,7 @@ def upsert_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
     while keeping the stored value of the others.
     """
     rules = L.RULES[name].only(raw.columns)
-    bad = L.quarantine(raw, rules)
-    for column, typ in store.spec(name, layer="qr").columns:
-        if column not in bad.columns:
-            bad = bad.withColumn(column, F.lit(None).cast(typ))
+    bad = quarantined(store, L.quarantine(raw, rules), name)
     with store.audited(name):
         store.replace_table(bad, name, layer="qr")
         store.upsert(L.load_extract(raw, rules), name, rules.key, columns=rules.columns)
@@ -217,7 +243,7 @@ def apply_posting_delivery(store: LedgerStore, raw: DataFrame, start: dt.date, e
     """
     rules = L.RULES[X.POSTINGS]
     with store.audited(X.POSTINGS):
-        store.append(L.quarantine(raw, rules), X.POSTINGS, layer="qr")
+        store.append(quarantined(store, L.quarantine(raw, rules), X.POSTINGS), X.POSTINGS, layer="qr")
         store.append(L.load_extract(raw, rules), X.POSTINGS)
     touched = L.load_extract(raw, rules).filter(F.col("oper_date").between(F.lit(start), F.lit(end)))
     days = sorted(r[0] for r in touched.select("oper_date").distinct().collect())
@@ -365,9 +391,22 @@ def build_reports(
             rows = R.form101_report_as_written(sources.accounts, sources.chart, *marts, dates[0])
         else:
             rows = R.form101_reports(sources.accounts, sources.chart, *marts, dates)
-        periods = [report_period(d)[0] for d in dates]
-        store.replace_slices(rows, table, periods)
-    return store.table(table).filter(F.col("from_date").isin(periods))
+        stored = store.table(table)
+        wanted = _in_periods(dates)
+        starts = [report_period(d)[0] for d in dates]
+        # A partition can hold further periods with the same first day.
+        others = stored.filter(F.col("from_date").isin(starts) & ~wanted)
+        store.replace_slices(rows.select(*stored.columns).unionByName(others), table, starts, staged=True)
+    return store.table(table).filter(wanted)
+
+
+def _in_periods(report_dates: list[dt.date]) -> Column:
+    """Whether a report row belongs to the period of one of the dates."""
+    condition = F.lit(False)
+    for day in report_dates:
+        first, last, _ = report_period(day)
+        condition = condition | ((F.col("from_date") == F.lit(first)) & (F.col("to_date") == F.lit(last)))
+    return condition
 
 
 # -- report files ------------------------------------------------------------
@@ -379,13 +418,11 @@ def export_report(store: LedgerStore, directory: str, run_date: dt.date, report_
     last).  Decimals keep all eight places in plain notation; nulls are
     empty fields.  Returns the file path.
     """
-    from saldo.sources.delimited import write_delimited
-
     path = f"{directory.rstrip('/')}/form101_{run_date.strftime('%Y%m%d')}.csv"
     with store.audited(f"{REPORT}_export"):
         report = store.table(REPORT)
         if report_dates is not None:
-            report = report.filter(F.col("from_date").isin([report_period(d)[0] for d in report_dates]))
+            report = report.filter(_in_periods(report_dates))
         write_delimited(
             report,
             path,
@@ -403,14 +440,15 @@ def import_report(store: LedgerStore, path: str) -> DataFrame:
     """Load an exported report file into the report copy table, replacing it.
 
     Columns are matched by header name; every field is read as text and cast
-    to its declared type, so ledger accounts stay text.  A missing file or an
-    unknown column fails the attempt (audited) and leaves the copy unchanged.
+    to its declared type, so ledger accounts stay text.  A missing file, an
+    unknown column or a value that doesn't fit its type fails the attempt
+    (audited) and leaves the copy unchanged.
     """
-    from saldo.sources.delimited import conform, read_delimited
-
     spec = store.spec(REPORT_COPY)
     with store.audited(REPORT_COPY):
-        typed = conform(read_delimited(store.spark, path), spec.columns)
+        raw = read_delimited(store.spark, path)
+        typed = conform(raw, spec.columns)
+        require_readable(raw, spec.columns)
         store.replace_table(typed, REPORT_COPY)
     return store.table(REPORT_COPY)
 

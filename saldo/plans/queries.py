@@ -29,6 +29,7 @@ from saldo.sources.store import LedgerStore, fresh_store
 SPAN_START = dt.date(2024, 1, 1)
 SPAN_END = dt.date(2024, 6, 30)
 OPENING_DAY = dt.date(2023, 12, 31)
+JANUARY_END = dt.date(2024, 1, 31)
 REPORT_DATE = dt.date(2024, 2, 1)
 MONTHLY_REPORT_DATES = [dt.date(2024, m, 1) for m in range(2, 8)]
 RATE_CALENDAR_START = dt.date(2023, 12, 1)
@@ -176,15 +177,15 @@ def backfill_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------
 
-def _mart_frames(spark: SparkSession, folder: str, as_written: bool = False):
-    """Loaded sources and the (balance, turnover) marts of the span, checkpointed, no tables written."""
+def _mart_frames(spark: SparkSession, folder: str, as_written: bool = False, end: dt.date = SPAN_END):
+    """Loaded sources and the (balance, turnover) marts from the span's start to ``end``, checkpointed, no tables written."""
     src = _sources(spark, folder)
-    return src, J.mart_frames(src, OPENING_DAY, SPAN_START, SPAN_END, as_written)
+    return src, J.mart_frames(src, OPENING_DAY, SPAN_START, end, as_written)
 
 
 def form101_report(spark: SparkSession, folder: str) -> DataFrame:
     """The January turnover sheet from the corrected marts, written to the report table."""
-    src, marts = _mart_frames(spark, folder)
+    src, marts = _mart_frames(spark, folder, end=JANUARY_END)
     return J.build_reports(fresh_store(spark, "report"), src, [REPORT_DATE], marts=marts)
 
 
@@ -196,7 +197,7 @@ def form101_all_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def form101_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The January sheet with the source procedure's multiplying joins, in closed form."""
-    src, marts = _mart_frames(spark, folder, as_written=True)
+    src, marts = _mart_frames(spark, folder, as_written=True, end=JANUARY_END)
     return J.build_reports(fresh_store(spark, "report"), src, [REPORT_DATE], as_written=True, marts=marts)
 
 
@@ -218,9 +219,9 @@ def _turnover(src: J.ExtractSources) -> DataFrame:
     return TO.account_turnover(src.postings, src.accounts, src.rates, SPAN_START, SPAN_END)
 
 
-def _built_marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, J.ExtractSources]:
-    """The corrected balance mart (opening day and span), the turnover mart and the loaded sources."""
-    src, (balance, turnover) = _mart_frames(spark, folder)
+def _built_marts(spark: SparkSession, folder: str, end: dt.date = SPAN_END) -> tuple[DataFrame, DataFrame, J.ExtractSources]:
+    """The corrected balance mart (opening day to ``end``), the turnover mart and the loaded sources."""
+    src, (balance, turnover) = _mart_frames(spark, folder, end=end)
     return balance, turnover, src
 
 
@@ -240,8 +241,8 @@ def quarantine_invalid_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Posting rows that cannot be loaded, unchanged, with the first failing column."""
     store = fresh_store(spark, "quarantine")
     raw = X.read_extract(spark, folder, X.POSTINGS)
-    store.replace_table(L.quarantine(raw, L.POSTING_RULES), X.POSTINGS, layer="qr")
-    return store.table(X.POSTINGS, layer="qr")
+    store.replace_table(J.quarantined(store, L.quarantine(raw, L.POSTING_RULES), X.POSTINGS), X.POSTINGS, layer="qr")
+    return store.table(X.POSTINGS, layer="qr").drop("rejected_text")
 
 
 def normalize_currency_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,30 +503,33 @@ def turnover_posting_totals_check(spark: SparkSession, folder: str) -> DataFrame
 
 def balance_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
     """Balances of all accounts valid on 2024-04-15, computed for that day alone."""
-    src = _sources(spark, folder)
+    return _balances_on(_sources(spark, folder), dt.date(2024, 4, 15))
+
+
+def _balances_on(src: J.Sources, day: dt.date) -> DataFrame:
     opening = B.seed_opening_balances(src.balances, src.rates, OPENING_DAY)
-    sums = TO.daily_sums(src.postings, SPAN_START, dt.date(2024, 4, 15))
-    return B.balance_as_of(src.accounts, opening, sums, src.rates, SPAN_START, dt.date(2024, 4, 15))
+    sums = TO.daily_sums(src.postings, SPAN_START, day)
+    return B.balance_as_of(src.accounts, opening, sums, src.rates, SPAN_START, day)
 
 
 def account_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """January closing = opening + signed movement, for accounts valid all month."""
     from saldo.operators import analytics as A
 
-    balance, turnover, src = _built_marts(spark, folder)
+    balance, turnover, src = _built_marts(spark, folder, JANUARY_END)
     movement = A.signed_daily_movement(turnover, src.accounts)
     opening = balance.filter(F.col("on_date") == F.lit(OPENING_DAY))
-    return A.account_reconciliation(src.accounts, opening, movement, balance, SPAN_START, dt.date(2024, 1, 31))
+    return A.account_reconciliation(src.accounts, opening, movement, balance, SPAN_START, JANUARY_END)
 
 
 def fx_revaluation_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """January rouble revaluation of foreign-currency accounts."""
     from saldo.operators import analytics as A
 
-    balance, turnover, src = _built_marts(spark, folder)
+    balance, turnover, src = _built_marts(spark, folder, JANUARY_END)
     movement = A.signed_daily_movement(turnover, src.accounts)
     opening = balance.filter(F.col("on_date") == F.lit(OPENING_DAY))
-    return A.fx_revaluation_by_account(src.accounts, opening, movement, balance, SPAN_START, dt.date(2024, 1, 31))
+    return A.fx_revaluation_by_account(src.accounts, opening, movement, balance, SPAN_START, JANUARY_END)
 
 
 def negative_side_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,8 +544,8 @@ def balance_break_days(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered month-end snapshots that disagree with computed balances."""
     from saldo.operators import analytics as A
 
-    balance, _, src = _built_marts(spark, folder)
-    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    days = [JANUARY_END, dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    balance, _, src = _built_marts(spark, folder, max(days))
     return A.balance_break_days(src.balances, balance, days)
 
 
@@ -557,8 +561,8 @@ def ledger_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Balances of 2024-06-30 rolled up the chart hierarchy."""
     from saldo.operators import analytics as A
 
-    balance, _, src = _built_marts(spark, folder)
-    return A.ledger_hierarchy_rollup(balance, src.accounts, src.chart, SPAN_END)
+    src = _sources(spark, folder)
+    return A.ledger_hierarchy_rollup(_balances_on(src, SPAN_END), src.accounts, src.chart, SPAN_END)
 
 
 def form101_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -662,7 +666,7 @@ RUN_DATE = dt.date(2024, 2, 1)
 
 def _exported(spark: SparkSession, folder: str) -> tuple[LedgerStore, str]:
     store = fresh_store(spark, "export")
-    src, marts = _mart_frames(spark, folder)
+    src, marts = _mart_frames(spark, folder, end=JANUARY_END)
     J.build_reports(store, src, [REPORT_DATE], marts=marts)
     path = J.export_report(store, f"{store.root}/export", RUN_DATE, [REPORT_DATE])
     return store, path

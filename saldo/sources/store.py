@@ -110,30 +110,30 @@ SPECS: dict[str, TableSpec] = {
     )
 }
 
-# Quarantine tables keep the raw extract columns plus the failing column's name.
+# Quarantine tables keep the raw extract columns plus the failing column's name and its value as text.
 QUARANTINE_SPECS: dict[str, TableSpec] = {
     "ft_posting_f": TableSpec("qr", "ft_posting_f", _cols(
-        "oper_date string, credit_account_rk bigint, debet_account_rk bigint, credit_amount double, debet_amount double, reason string"
+        "oper_date string, credit_account_rk bigint, debet_account_rk bigint, credit_amount double, debet_amount double, reason string, rejected_text string"
     )),
     "ft_balance_f": TableSpec("qr", "ft_balance_f", _cols(
-        "on_date string, account_rk bigint, currency_rk bigint, balance_out double, line_no bigint, reason string"
+        "on_date string, account_rk bigint, currency_rk bigint, balance_out double, line_no bigint, reason string, rejected_text string"
     )),
     "md_account_d": TableSpec("qr", "md_account_d", _cols(
         "data_actual_date string, data_actual_end_date string, account_rk bigint, account_number string, char_type string, "
-        "currency_rk bigint, currency_code string, line_no bigint, reason string"
+        "currency_rk bigint, currency_code string, line_no bigint, reason string, rejected_text string"
     )),
     "md_currency_d": TableSpec("qr", "md_currency_d", _cols(
         "currency_rk bigint, data_actual_date string, data_actual_end_date string, currency_code string, code_iso_char string, "
-        "line_no bigint, reason string"
+        "line_no bigint, reason string, rejected_text string"
     )),
     "md_exchange_rate_d": TableSpec("qr", "md_exchange_rate_d", _cols(
         "data_actual_date string, data_actual_end_date string, currency_rk bigint, reduced_cource double, code_iso_num string, "
-        "line_no bigint, reason string"
+        "line_no bigint, reason string, rejected_text string"
     )),
     "md_ledger_account_s": TableSpec("qr", "md_ledger_account_s", _cols(
         "chapter string, chapter_name string, section_number int, section_name string, subsection_name string, "
         "ledger1_account int, ledger1_account_name string, ledger_account bigint, ledger_account_name string, "
-        "characteristic string, start_date string, end_date string, line_no bigint, reason string"
+        "characteristic string, start_date string, end_date string, line_no bigint, reason string, rejected_text string"
     )),
 }
 
@@ -262,8 +262,8 @@ class LedgerStore:
         an ``Observation``, collects the slices that received rows (at most
         one value per requested slice).  Requested slices that received none
         are then cleared, so a recomputed day that lost all its rows ends up
-        empty.  Rows outside the requested slices are never written and raise
-        afterwards.  ``staged`` checkpoints the result first, for results
+        empty.  A row outside the requested slices raises ``ValueError`` and
+        leaves the table as it was.  ``staged`` checkpoints the result first, for results
         computed from this same table.
         """
         spec = self.spec(name)
@@ -274,21 +274,21 @@ class LedgerStore:
         if staged:
             data = data.checkpoint(eager=True)
         seen = Observation(f"slices_{uuid.uuid4().hex[:8]}")
-        observed = data.observe(
-            seen,
-            F.collect_set(F.when(part.isin(wanted), part)).alias("present"),
-            F.count_if(~part.isin(wanted) | part.isNull()).alias("stray"),
-        ).filter(part.isin(wanted))
+        stray = f"{name}: a row lies outside the requested slices"
+        checked = data.withColumn(spec.partition, F.when(part.isin(wanted), part).otherwise(F.raise_error(F.lit(stray))))
+        observed = checked.observe(seen, F.collect_set(part).alias("present"))
         fqn = self.fqn(name)
         with self._overwrite_mode("dynamic"):
-            observed.write.insertInto(fqn, overwrite=True)
-            metrics = seen.get
-            present = set(metrics["present"] or [])
+            try:
+                observed.write.insertInto(fqn, overwrite=True)
+            except Exception as failure:
+                if stray in str(failure):
+                    raise ValueError(stray) from failure
+                raise
+            present = set(seen.get["present"] or [])
             for day in wanted:
                 if day not in present:
                     self._clear_slice(spec, day)
-        if metrics["stray"]:
-            raise ValueError(f"{name}: {metrics['stray']} rows outside the requested slices were not written")
 
     def _clear_slice(self, spec: TableSpec, day: dt.date) -> None:
         value_cols = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != spec.partition)
