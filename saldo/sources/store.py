@@ -9,8 +9,8 @@ days they filter on.
 Writes:
 * ``replace_table``: the whole table.
 * ``replace_slices``: dynamic partition overwrite of the slices present in the
-  result, plus a static overwrite with no rows for each requested slice that
-  came out empty, so a recomputed day that lost all its rows ends up empty.
+  result, plus a static overwrite with no rows for each stored slice that was
+  requested and came out empty, so a recomputed day that lost all its rows ends up empty.
 * ``append``.
 * ``upsert``: a keyed merge computed against the current table, staged to the
   checkpoint folder, then written in place of the table.
@@ -285,10 +285,14 @@ class LedgerStore:
                 if stray in str(failure):
                     raise ValueError(stray) from failure
                 raise
-            present = set(seen.get["present"] or [])
-            for day in wanted:
-                if day not in present:
-                    self._clear_slice(spec, day)
+            empty = set(wanted) - set(seen.get["present"] or [])
+            for day in sorted(empty & self._stored_slices(fqn)) if empty else []:
+                self._clear_slice(spec, day)
+
+    def _stored_slices(self, fqn: str) -> set[dt.date]:
+        """The days that have a partition, one value each."""
+        names = (r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {fqn}").collect())
+        return {dt.date.fromisoformat(name) for name in names if name[:1].isdigit()}
 
     def _clear_slice(self, spec: TableSpec, day: dt.date) -> None:
         value_cols = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != spec.partition)
