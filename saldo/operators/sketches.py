@@ -9,6 +9,7 @@ not rows.  A hot account or ledger prefix costs one sketch per task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ DISTINCT_RSD = 0.01
 ACCOUNT_SKETCH_SIZE = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Accounts that the frequent-items sketch tracks; its counts are off by less than
+# a ten-thousandth of all legs.
+TRACKED_ACCOUNTS = 100_000
 
 
 def approx_distinct_counterparties(postings: DataFrame, size: int = ACCOUNT_SKETCH_SIZE) -> DataFrame:
@@ -84,28 +88,27 @@ def approx_amount_quantiles(
     )
 
 
-def account_posting_shares(postings: DataFrame) -> DataFrame:
-    """Per account: postings with it on either leg (once per posting) and its share of all postings.
+def heavy_hitter_accounts(postings: DataFrame, min_share: float = 0.01, tracked: int = TRACKED_ACCOUNTS) -> DataFrame:
+    """Accounts on at least ``min_share`` of all postings, with their estimated share.
 
-    Counts are exact and partially aggregated per task; the total is a
-    single number computed first.
+    A posting counts once for an account on both legs.  One pass folds each
+    task's rows into a frequent-items sketch of at most ``tracked`` accounts.
+    A posting has two accounts, so at most 2 / ``min_share`` can qualify.
     """
-    total = postings.count()
-    touched = postings.select(
-        F.explode(F.array_distinct(F.array("credit_account_rk", "debet_account_rk"))).alias("account_rk")
+    touched = postings.select(F.posexplode(F.array_distinct(F.array("credit_account_rk", "debet_account_rk"))).alias("place", "account_rk"))
+    most = math.ceil(2 / min_share)
+    found = touched.agg(
+        F.count_if(F.col("place") == 0).alias("total"),
+        F.call_function("approx_top_k", F.col("account_rk"), F.lit(most), F.lit(tracked)).alias("top"),
     )
+    share = (F.col("count") / F.col("total")).cast("double")
     return (
-        touched.groupBy("account_rk")
-        .agg(F.count(F.lit(1)).alias("postings"))
-        .select("account_rk", "postings", (F.col("postings") / F.lit(max(total, 1))).cast("double").alias("share"))
+        found.select("total", F.inline("top").alias("account_rk", "count"))
+        .select("account_rk", share.alias("share"))
+        .filter(F.col("share") >= F.lit(min_share))
     )
 
 
-def heavy_hitter_accounts(postings: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Accounts on at least ``min_share`` of all postings, with their share."""
-    return account_posting_shares(postings).filter(F.col("share") >= F.lit(min_share)).select("account_rk", "share")
-
-
 def sample_postings(postings: DataFrame, place: list[str], fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Keep each posting independently with probability ``fraction``; the seed fixes the draw.
 

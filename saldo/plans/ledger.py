@@ -233,18 +233,19 @@ def upsert_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
         store.upsert(L.load_extract(raw, rules), name, rules.key, columns=rules.columns)
 
 
-def apply_posting_delivery(store: LedgerStore, raw: DataFrame, start: dt.date, end: dt.date) -> list[dt.date]:
-    """Append a new posting delivery and refresh only the turnover days it touches.
+def apply_posting_delivery(store: LedgerStore, raw: DataFrame, start: dt.date, end: dt.date, delivery: str) -> list[dt.date]:
+    """Add a new posting delivery and refresh only the turnover days it touches.
 
-    Passing rows are appended to the posting table and failing rows to its
-    quarantine; the touched days of [start, end] (at most one value per
+    Passing rows are added to the posting table and failing rows to its
+    quarantine, both under the id ``delivery``; a retry with the same id
+    replaces what the failed attempt wrote.  The touched days of [start, end] (at most one value per
     day) are then recomputed from the whole posting table, whose day
     partitions prune the scan.  Returns the refreshed days.
     """
     rules = L.RULES[X.POSTINGS]
     with store.audited(X.POSTINGS):
-        store.append(quarantined(store, L.quarantine(raw, rules), X.POSTINGS), X.POSTINGS, layer="qr")
-        store.append(L.load_extract(raw, rules), X.POSTINGS)
+        store.replace_delivery(quarantined(store, L.quarantine(raw, rules), X.POSTINGS), X.POSTINGS, delivery, layer="qr")
+        store.replace_delivery(L.load_extract(raw, rules), X.POSTINGS, delivery)
     touched = L.load_extract(raw, rules).filter(F.col("oper_date").between(F.lit(start), F.lit(end)))
     days = sorted(r[0] for r in touched.select("oper_date").distinct().collect())
     if days:

@@ -12,6 +12,7 @@ Writes:
   result, plus a static overwrite with no rows for each stored slice that was
   requested and came out empty, so a recomputed day that lost all its rows ends up empty.
 * ``append``.
+* ``replace_delivery``: the partitions of one delivery, so a retry repeats nothing.
 * ``upsert``: a keyed merge computed against the current table, staged to the
   checkpoint folder, then written in place of the table.
 Results that read the table they replace are staged with ``checkpoint`` first.
@@ -43,10 +44,16 @@ class TableSpec:
     name: str
     columns: tuple[tuple[str, str], ...]
     partition: str | None = None
+    #: Column that tells deliveries apart, each in partitions of its own; not part of the table's data.
+    delivery: str | None = None
 
     @property
     def column_names(self) -> list[str]:
-        return [c for c, _ in self.columns]
+        return [c for c, _ in self.columns if c != self.delivery]
+
+    @property
+    def partitions(self) -> list[str]:
+        return [c for c in (self.partition, self.delivery) if c]
 
 
 def _cols(text: str) -> tuple[tuple[str, str], ...]:
@@ -70,8 +77,8 @@ SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in (
         TableSpec("ds", "ft_posting_f", _cols(
-            f"oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount {MONEY}, debet_amount {MONEY}"
-        ), "oper_date"),
+            f"oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount {MONEY}, debet_amount {MONEY}, delivery_id string"
+        ), "oper_date", "delivery_id"),
         TableSpec("ds", "ft_balance_f", _cols(
             f"on_date date, account_rk bigint, currency_rk bigint, balance_out {MONEY}"
         ), "on_date"),
@@ -113,8 +120,8 @@ SPECS: dict[str, TableSpec] = {
 # Quarantine tables keep the raw extract columns plus the failing column's name and its value as text.
 QUARANTINE_SPECS: dict[str, TableSpec] = {
     "ft_posting_f": TableSpec("qr", "ft_posting_f", _cols(
-        "oper_date string, credit_account_rk bigint, debet_account_rk bigint, credit_amount double, debet_amount double, reason string, rejected_text string"
-    )),
+        "oper_date string, credit_account_rk bigint, debet_account_rk bigint, credit_amount double, debet_amount double, reason string, rejected_text string, delivery_id string"
+    ), delivery="delivery_id"),
     "ft_balance_f": TableSpec("qr", "ft_balance_f", _cols(
         "on_date string, account_rk bigint, currency_rk bigint, balance_out double, line_no bigint, reason string, rejected_text string"
     )),
@@ -193,12 +200,12 @@ class LedgerStore:
             )
             self._layers.add(spec.layer)
         cols = ", ".join(f"{c} {t}" for c, t in spec.columns)
-        part = f" PARTITIONED BY ({spec.partition})" if spec.partition else ""
+        part = f" PARTITIONED BY ({', '.join(spec.partitions)})" if spec.partitions else ""
         existed = self.spark.catalog.tableExists(fqn)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {fqn} ({cols}) USING parquet{part} LOCATION '{self.location(spec)}'"
         )
-        if spec.partition and not existed and self._exists(self.location(spec)):
+        if spec.partitions and not existed and self._exists(self.location(spec)):
             self.spark.sql(f"MSCK REPAIR TABLE {fqn}")
         self._known.add(fqn)
         return fqn
@@ -214,10 +221,10 @@ class LedgerStore:
         return self.spark.table(self.fqn(name, layer)).select(*self.spec(name, layer).column_names)
 
     def _ordered(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        order = [c for c in spec.column_names if c != spec.partition]
-        if spec.partition:
-            order.append(spec.partition)
+        order = [c for c, _ in spec.columns if c not in spec.partitions] + spec.partitions
         types = dict(spec.columns)
+        if spec.delivery and spec.delivery not in df.columns:
+            df = df.withColumn(spec.delivery, F.lit(None))
         out = df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
         if spec.partition:
             # Group each partition's rows into few tasks; adaptive execution
@@ -249,6 +256,17 @@ class LedgerStore:
         spec = self.spec(name, layer)
         self._ordered(df, spec).write.insertInto(self.fqn(name, layer), overwrite=False)
 
+    def replace_delivery(self, df: DataFrame, name: str, delivery: str, layer: str | None = None) -> None:
+        """Add the rows of one delivery, or put them in place of those that an earlier attempt at it wrote.
+
+        Every attempt must bring the same rows.
+        """
+        spec = self.spec(name, layer)
+        assert spec.delivery, f"{name} takes no deliveries"
+        with self._overwrite_mode("dynamic"):
+            rows = self._ordered(df.withColumn(spec.delivery, F.lit(delivery)), spec)
+            rows.write.insertInto(self.fqn(name, layer), overwrite=True)
+
     def replace_slices(
         self,
         df: DataFrame,

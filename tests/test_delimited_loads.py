@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from saldo.plans import ledger as J
 from saldo.sources import extracts as X
+from saldo.sources.delimited import read_delimited
 from saldo.sources.store import LedgerStore
 
 MEASURES = [f"{family}_{part}" for family in ("balance_in", "turn_deb", "turn_cre", "balance_out") for part in ("rub", "val", "total")]
@@ -101,3 +102,10 @@ def test_reports_with_the_same_first_day_both_stay(spark):
         assert J.build_reports(store, src, [report_date], marts=marts).count() == 1
     last_days = sorted(r.to_date for r in store.table(J.REPORT).collect())
     assert last_days == [dt.date(2024, 3, 29), dt.date(2024, 3, 30)]
+
+
+def test_each_file_is_read_by_its_own_encoding_and_header(spark, tmp_path):
+    for name, text, encoding in (("a b", "A;B\n1;é\n", "utf-8"), ("c", "A;B\n2;é\n", "latin-1"), ("d", "b;a\nx;3\n", "utf-8-sig"), ("e", "A;B\n4;w\n", "utf-8")):
+        (tmp_path / f"{name}.csv").write_text(text, encoding=encoding)
+    rows = read_delimited(spark, str(tmp_path), encoding=None, with_source=True).collect()
+    assert {(r.a, r.b, r.encoding) for r in rows} == {("1", "é", "UTF-8"), ("2", "é", "ISO-8859-1"), ("3", "x", "UTF-8"), ("4", "w", "UTF-8")}

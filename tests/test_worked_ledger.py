@@ -10,9 +10,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from saldo.plans import ledger as J
 from saldo.plans import queries as Q
-from saldo.sources.extracts import extract_path
+from saldo.sources.extracts import extract_path, read_extract
+from saldo.sources.store import fresh_store
 
 
 def day(month: int, number: int) -> dt.date:
@@ -255,3 +258,17 @@ def test_sampled_postings_are_loaded_ones_and_repeat(spark, ledger):
     sample = Q.sampled_posting_audit(spark, ledger)
     assert in_order(sample.collect()) == in_order(Q.sampled_posting_audit(spark, ledger).collect())
     assert sample.exceptAll(Q.load_posting_extract(spark, ledger)).count() == 0
+
+
+def test_a_retried_delivery_counts_once(spark, ledger):
+    store, postings = fresh_store(spark, "retry"), read_extract(spark, ledger, "ft_posting_f")
+    february = F.col("oper_date") == "10-02-2024"
+    J.load_extract_into(store, postings.filter(~february), "ft_posting_f")
+    for name in ("md_account_d", "md_exchange_rate_d"):
+        J.load_extract_into(store, read_extract(spark, ledger, name), name)
+    J.refresh_turnover(store, J.StoreSources(store), JAN, SPAN_END)
+    late = postings.filter(february | (F.col("oper_date") == "31-02-2024"))
+    for _ in range(2):
+        assert J.apply_posting_delivery(store, late, JAN, SPAN_END, "late") == [day(2, 10)]
+    assert store.table("ft_posting_f").count() == 5 and store.table("ft_posting_f", layer="qr").count() == 2
+    assert in_order(store.table(J.TURNOVER).collect()) == in_order(TURNOVER)
