@@ -5,6 +5,7 @@ long hexadecimal strings.  Besides, a long string close to a sensitive name is
 reported when it doesn't compress: the compressor is primed with the words that
 the corpus uses in such places and has read the text around the string, so
 identifiers and prose cost it little and random keys cost it nearly their size.
+Copies of the string are left out of that text, or a repeated key would hide itself.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ LEAST_VALUE = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: Characters of a string that may be a key, at least.
+LEAST_LENGTH = 16
 #: Names near which a string is suspect.
 SENSITIVE = ("passw", "secret", "token", "apikey", "api_key", "credential", "bearer", "private_key", "auth_key")
 NEARBY = re.compile(
-    rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{16,}})", re.IGNORECASE | re.ASCII
+    rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}})", re.IGNORECASE | re.ASCII
 )
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 AROUND = 200
@@ -53,6 +56,26 @@ def sensitive_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> bytes
     return " ".join(r.word for r in reversed(found)).encode()
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around text[start:end], without any stretch of ``LEAST_LENGTH`` characters that this string has too.
+
+    A key that is repeated, whole or inside a longer string, is thus as new as one that stands alone.
+    """
+    string, kept = text[start:end], []
+    edge = LEAST_LENGTH - 1
+    for low, high, first, last in (
+        (max(0, start - AROUND), start, max(0, start - AROUND - edge), start),
+        (end, end + AROUND, end, end + AROUND + edge),
+    ):
+        near, done = text[first:last], low - first
+        for at in range(len(near) - edge):
+            if near[at : at + LEAST_LENGTH] in string:
+                kept.append(near[done:at])
+                done = max(done, at + LEAST_LENGTH)
+        kept.append(near[done : high - first])
+    return "".join(kept)
+
+
 class Scanner:
     """Scans texts with a compressor primed by ``dictionary``."""
 
@@ -63,10 +86,10 @@ class Scanner:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_checksum=False, write_content_size=False)
 
     def added_bytes(self, text: str, start: int, end: int) -> int:
-        """Compressed bytes that text[start:end] adds to its surroundings."""
-        before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-        without = len(self.compressor.compress((before + after).encode(errors="replace")))
-        return len(self.compressor.compress((before + after + text[start:end]).encode(errors="replace"))) - without
+        """Compressed bytes that text[start:end] adds to its surroundings, other copies of it taken out."""
+        around = surroundings(text, start, end)
+        without = len(self.compressor.compress(around.encode(errors="replace")))
+        return len(self.compressor.compress((around + text[start:end]).encode(errors="replace"))) - without
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """All spans as (kind, start, end), in order of start and then of kind."""

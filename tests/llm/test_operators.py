@@ -215,6 +215,17 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1] == "id [secret]." and masked[3] == "token=abc" and masked[4] is None
 
 
+def test_repeated_secrets_are_found():
+    # Made-up credentials.
+    key, scanner = "x9Kq2LmP0vRt7YwZ3bNc8HdF5gJs1A4u", secret_scan.Scanner(b"")
+    for text in (
+        f"bearer {key}\nbearer {key}\n", f"credential {key} " + "so it was " * 17 + f"credential {key}",
+        f"bearer {key} at host.com/{key} with bearer com/{key}",
+    ):
+        found = {(a, b) for _, a, b in scanner.spans(text)}
+        assert {m.span(1) for m in re.finditer(rf"(?:bearer|credential) ((?:com/)?{key})", text)} <= found
+
+
 def test_tool_calls_are_linked_in_order(spark):
     # Invented chat turns.
     tools = {"sum": [tool_calls.Parameter("b", "number"), tool_calls.Parameter("a", "string", required=False)]}
