@@ -1,8 +1,8 @@
 """Find secrets in texts: known forms, and strings that are new to a primed compressor.
 
 The known forms are assignments to names such as `password`, access keys and
-long hexadecimal strings.  Besides, a long string close to a sensitive name is
-reported when it doesn't compress: the compressor is primed with the words that
+long hexadecimal strings.  Besides, a long string close to a sensitive name, before
+or after it, is reported when it doesn't compress: the compressor is primed with the words that
 the corpus uses in such places and has read the text around the string, so
 identifiers and prose cost it little and random keys cost it nearly their size.
 Copies of the string are left out of that text, or a repeated key would hide itself.
@@ -11,7 +11,9 @@ Copies of the string are left out of that text, or a repeated key would hide its
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -29,12 +31,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Characters of a string that may be a key, at least.
 LEAST_LENGTH = 16
-#: Names near which a string is suspect.
-SENSITIVE = ("passw", "secret", "token", "apikey", "api_key", "credential", "bearer", "private_key", "auth_key")
-NEARBY = re.compile(
-    rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}})", re.IGNORECASE | re.ASCII
-)
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: Names near which a string is suspect, and what each of them holds in lower case.
+SENSITIVE = r"passw|secret|token|credential|bearer|(?:api|auth|private)[ _-]?key"
+SENSITIVE_PARTS = ("passw", "secret", "token", "credential", "bearer", "key")
+NAME = re.compile(SENSITIVE, re.IGNORECASE)
+LONG = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}={{0,2}}")
+#: What stands between the first and the last line of a private key in PEM form.
+PEM = re.compile(r"PRIVATE KEY(?: BLOCK)?-----\s*+((?:[^-]|-(?!----))++)-----END")
+SIGN = re.compile(r"[^\W_]")
+#: Characters between a sensitive name and a string that it makes suspect, at most.
+REACH = 100
+MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])", re.DOTALL)
 AROUND = 200
 #: Compressed bytes that a string adds, per character, from which it counts as random.
 NOVELTY = 0.6
@@ -47,7 +54,7 @@ ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 
 def sensitive_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> bytes:
     """The words in most lines that have a sensitive name, over all documents; the commonest last."""
-    names = "(?i)" + "|".join(SENSITIVE)
+    names = f"(?i){SENSITIVE}"
     lines = documents.filter(F.col("text").rlike(names)).select(F.explode(F.split("text", "\n")).alias("line"))
     words = lines.filter(F.col("line").rlike(names)).select(
         F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(r"([A-Za-z_]{4,})"), F.lit(1)))).alias("word")
@@ -91,6 +98,41 @@ class Scanner:
         without = len(self.compressor.compress(around.encode(errors="replace")))
         return len(self.compressor.compress((around + text[start:end]).encode(errors="replace"))) - without
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        return self.added_bytes(text, start, end) >= NOVELTY * (end - start)
+
+    def novel_spans(self, text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+        """Random strings near a sensitive name, on either side and on any line, that no ``known`` span covers.
+
+        A string with neither letter nor digit between it and a secret is measured too: a list of keys is followed to its end.
+        """
+        bodies = [(m.start(1), m.start(1) + len(m[1].rstrip())) for m in PEM.finditer(text) if MIXED.match(m[1])]
+        found = [("novel", *body) for body in bodies if self.is_novel(text, *body)]
+        strings = [m.span() for m in LONG.finditer(text) if MIXED.match(m[0])]
+        covers = sorted((start, end) for _, start, end in [*known, *found])
+        covered_from, covered_to = [start for start, _ in covers], list(accumulate((end for _, end in covers), max))
+        starts, ends = [start for start, _ in strings], [end for _, end in strings]
+        suspect = [
+            n for m in (NAME.finditer(text) if strings else ())
+            for n in range(bisect_left(ends, m.start() - REACH), bisect_right(starts, m.end() + REACH))
+        ]
+        measured = set()
+        while suspect:
+            n = suspect.pop()
+            if n in measured:
+                continue
+            measured.add(n)
+            before = bisect_right(covered_from, starts[n])
+            if not (before and covered_to[before - 1] >= ends[n]):
+                if not self.is_novel(text, *strings[n]):
+                    continue
+                found.append(("novel", *strings[n]))
+            if n and not SIGN.search(text, ends[n - 1], starts[n]):
+                suspect.append(n - 1)
+            if n + 1 < len(strings) and not SIGN.search(text, ends[n], starts[n + 1]):
+                suspect.append(n + 1)
+        return found
+
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """All spans as (kind, start, end), in order of start and then of kind."""
         if not text:
@@ -101,13 +143,8 @@ class Scanner:
         lower = text.lower()
         if any(name in lower for name in ASSIGNED_NAMES):
             found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
-        if any(name in lower for name in SENSITIVE):
-            known = sorted((start, end) for _, start, end in found)
-            for m in NEARBY.finditer(text):
-                start, end = m.span(1)
-                new = MIXED.match(m[1]) and not any(a < end and start < b for a, b in known)
-                if new and self.added_bytes(text, start, end) >= NOVELTY * (end - start):
-                    found.append(("novel", start, end))
+        if any(part in lower for part in SENSITIVE_PARTS):
+            found += self.novel_spans(text, found)
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

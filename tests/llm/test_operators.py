@@ -7,6 +7,7 @@ import json
 import math
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -226,6 +227,24 @@ def test_repeated_secrets_are_found():
         assert {m.span(1) for m in re.finditer(rf"(?:bearer|credential) ((?:com/)?{key})", text)} <= found
 
 
+def test_every_string_near_a_sensitive_name_is_measured():
+    # Made-up credentials.
+    signs = string.ascii_letters + string.digits + "+/"
+    chosen, scanner = random.Random(8), secret_scan.Scanner(b"billing service production private key the secret for")
+    keys = ["".join(chosen.choices(signs, k=32)) for _ in range(12)]
+    body = "\n".join(["".join(chosen.choices(signs, k=64)) for _ in range(20)] + ["Zx81a=="])
+    for text, secrets in (
+        ("tokens: " + ", ".join(keys), keys),
+        (f"the secret for billing-service-production is {keys[0]}", keys[:1]),
+        (f"{keys[0]} is the api key", keys[:1]),
+        (f"credentials:\n  {keys[0]}\n  {keys[1]}", keys[:2]),
+        (f"auth_key={keys[0]}", keys[:1]),
+        (f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----", [body]),
+        (f"{keys[0]} " + "so it was " * 20 + "secret", []),
+    ):
+        assert [text[a:b] for kind, a, b in scanner.spans(text) if kind == "novel"] == secrets
+
+
 def test_tool_calls_are_linked_in_order(spark):
     # Invented chat turns.
     tools = {"sum": [tool_calls.Parameter("b", "number"), tool_calls.Parameter("a", "string", required=False)]}
