@@ -5,7 +5,8 @@ product is the smallest distance, and distances obey the triangle inequality.
 Queries are grouped by their nearest pivot.  From a summary of the candidates'
 distances follows, for each group, a distance within which all its answers must
 lie.  A candidate goes only to the groups that it may concern, and each group
-is solved where its queries and candidates meet.
+is solved where its queries and candidates meet.  Both are dealt into parts of
+bounded size, so a cell full of equal queries needs no more memory than others.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from saldo.llm.geometry import is_finite, matrix, pivots
 QUERIES_PER_CELL = 256
 MOST_CELLS = 1024
 CANDIDATES_PER_BLOCK = 16_384
+QUERIES_PER_CHUNK = 4096
 
 
 def _lifted(x: np.ndarray, longest: float) -> np.ndarray:
@@ -34,7 +36,20 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, squares))
 
 
-def highest_products(queries: DataFrame, candidates: DataFrame, k: int = 10, per_cell: int = QUERIES_PER_CELL) -> DataFrame:
+def in_chunks(queries: DataFrame, per_chunk: int) -> DataFrame:
+    """``queries`` (id, cell and others) with chunks, how many their cell has, and chunk, dealt by hash of id.
+
+    A chunk has about ``per_chunk`` rows at most.  ``queries`` is read twice, so pass a checkpointed frame.
+    """
+    sizes = queries.groupBy("cell").agg(F.expr(f"cast(ceil(count(*) / {per_chunk}) as int)").alias("chunks"))
+    return queries.join(F.broadcast(sizes), "cell").withColumn(
+        "chunk", F.pmod(F.xxhash64(F.lit(17), "id"), F.col("chunks")).cast("int")
+    )
+
+
+def highest_products(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, per_cell: int = QUERIES_PER_CELL, per_chunk: int = QUERIES_PER_CHUNK
+) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, ties to the smaller id.
 
     Both frames have id and vector (array<double>).  Columns: query_id, rank
@@ -68,7 +83,11 @@ def highest_products(queries: DataFrame, candidates: DataFrame, k: int = 10, per
             yield pd.DataFrame({"cell": away.argmin(1), "away": away.min(1)})
 
     asked_cells = queries.mapInPandas(placed, "id long, vector array<double>, cell int, away double").checkpoint()
-    reach = {r.cell: r.reach for r in asked_cells.groupBy("cell").agg(F.max("away").alias("reach")).collect()}
+    cells = asked_cells.groupBy("cell").agg(F.max("away").alias("reach"), F.count("*").alias("asked")).collect()
+    reach = {r.cell: r.reach for r in cells}
+    chunks = np.ones(len(centres), np.int32)
+    for r in cells:
+        chunks[r.cell] = -(-r.asked // per_chunk)
     # The k + 1 candidates nearest to each pivot: one of them may be the query itself.
     nearest = Window.partitionBy("cell").orderBy("away")
     summary = (
@@ -88,12 +107,17 @@ def highest_products(queries: DataFrame, candidates: DataFrame, k: int = 10, per
         for batch in batches:
             away = _distances(_lifted(matrix(batch["vector"], width), longest), centres)
             row, cell = np.nonzero(away <= limit[None, :])
-            yield batch.iloc[row].assign(cell=cell)
+            yield batch.iloc[row].assign(cell=cell, chunks=chunks[cell])
 
     blocks = -(-rows // CANDIDATES_PER_BLOCK)
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    left = asked_cells.drop("away").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = candidates.mapInPandas(sent, "id long, vector array<double>, cell int").withColumn("block", block)
+    left = in_chunks(asked_cells.drop("away"), per_chunk).drop("chunks").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    right = (
+        candidates.mapInPandas(sent, "id long, vector array<double>, cell int, chunks int")
+        .withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)")))
+        .drop("chunks")
+        .withColumn("block", block)
+    )
 
     def solved(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -111,8 +135,8 @@ def highest_products(queries: DataFrame, candidates: DataFrame, k: int = 10, per
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
     found = (
-        left.groupBy("cell", "block")
-        .cogroup(right.groupBy("cell", "block"))
+        left.groupBy("cell", "chunk", "block")
+        .cogroup(right.groupBy("cell", "chunk", "block"))
         .applyInPandas(solved, "query_id long, id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -139,6 +139,18 @@ def test_top_k_equals_brute_force(spark, per_cell):
     assert got == want
 
 
+def test_equal_queries_are_dealt_into_chunks(spark):
+    rows = spark.range(2000).select("id", F.array(F.lit(1.0), F.lit(2.0)).alias("vector"), F.lit(0).alias("cell")).localCheckpoint()
+    sizes = [r["count"] for r in nearest.in_chunks(rows, 100).groupBy("cell", "chunk").count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 20 and max(sizes) < 150
+    usable = vectors(spark).filter("vec_id < 500").select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    whole, dealt = (
+        {(r.query_id, r["rank"], r.id) for r in nearest.highest_products(usable.filter("id % 20 = 0"), usable, 4, 1000, n).collect()}
+        for n in (1000, 3)
+    )
+    assert whole == dealt and len(whole) == 4 * 21
+
+
 def components(links):
     label = {n: n for n in links}
     while True:
