@@ -1,7 +1,7 @@
 """Link tool calls of conversations with their results and write them as canonical JSON.
 
-Everything is a join, a grouping or a column expression.  A row is one call, so
-a conversation may have any number of them.
+Everything is a join, a grouping or a column expression.  A row is one call, or
+a result that stands with no call, so a conversation may have any number of them.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: JSON types as Spark names them.
@@ -18,6 +18,9 @@ TYPES = {
     "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*",
 }
 
+FURTHER_RESULT = "further result to a call"
+UNCALLED_RESULT = "result without a call"
+
 
 @dataclass(frozen=True)
 class Parameter:
@@ -72,21 +75,34 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, tools: dict[str, list[Parameter]]) -> DataFrame:
-    """Every call with its result, its place and its canonical JSON.
+    """Every call with its result, its place and its canonical JSON, and every result that no call row holds.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text) and after
     (ids of the calls whose results it uses).  ``results``: conv_id, turn,
     call_id and content.  Columns: conv_id, turn, call_id, level (calls of a
     lower level come first), name, problem (null for a valid call), answered
     and json.  In the JSON, names are in order, blanks are left out and absent
-    fields too.  Of several results to one call the earliest counts; rows that
-    share an id each get it.  A call without id is never answered and has no
-    level; results without call are left out.
+    fields too.  Of several results to one call the earliest stands with the call; rows
+    that share an id each get it.  A call without id is never answered and has
+    no level.  Every other result has a row of its own, with its turn, null for
+    answered, and a problem: it is a further result, or there is no such call.
     """
-    first = (
-        results.filter("call_id is not null")
-        .groupBy(F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call"))
-        .agg(F.min(F.struct("turn", "content")).alias("_result"))
+    in_order = Window.partitionBy("conv_id", "call_id").orderBy("turn", "content")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    ranked = results.filter(named).select("conv_id", "turn", "call_id", "content", F.row_number().over(in_order).alias("_n"))
+    first = ranked.filter("_n = 1").select(
+        F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call"), F.struct("turn", "content").alias("_result")
+    )
+    called = calls.select("conv_id", "call_id").distinct()
+    key = ["conv_id", "call_id"]
+    further = ranked.filter("_n > 1").join(called, key, "left_semi").withColumn("problem", F.lit(FURTHER_RESULT))
+    uncalled = results.filter(named).join(called, key, "left_anti").unionByName(results.filter(~named))
+    others = further.drop("_n").unionByName(
+        uncalled.select("conv_id", "turn", "call_id", "content", F.lit(UNCALLED_RESULT).alias("problem"))
+    ).select(
+        "conv_id", "turn", "call_id", F.lit(None).cast("int").alias("level"), F.lit(None).cast("string").alias("name"), "problem",
+        F.lit(None).cast("boolean").alias("answered"),
+        F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"))).alias("json"),
     )
     levels = call_levels(calls.filter("conv_id is not null and call_id is not null")).select(
         F.col("conv_id").alias("_level_conv"), F.col("call_id").alias("_level_call"), "level"
@@ -101,4 +117,5 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: dict[str, list[Par
             F.col("_result").isNotNull().alias("answered"),
             F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name", F.col("_result.content").alias("result"))).alias("json"),
         )
+        .unionByName(others)
     )

@@ -267,10 +267,14 @@ def test_tool_calls_are_linked_in_order(spark):
         ],
         "conv_id long, turn long, call_id string, name string, arguments string, after array<string>",
     )
-    results = spark.createDataFrame([(1, 9, "x", "late"), (1, 2, "x", "first"), (2, 2, "none", "lost")], "conv_id long, turn long, call_id string, content string")
-    got = {(r.conv_id, r.turn): r for r in tool_calls.linked_calls(calls, results, tools).collect()}
+    results = spark.createDataFrame([(1, 9, "x", "late"), (1, 2, "x", "first"), (1, 9, "x", "late"), (2, 2, "none", "lost"), (2, 3, None, "nameless")], "conv_id long, turn long, call_id string, content string")
+    rows = tool_calls.linked_calls(calls, results, tools).collect()
+    got = {(r.conv_id, r.turn): r for r in rows if r.answered is not None}
     assert [got[1, t].level for t in range(1, 6)] == [1, 0, 2, None, None]
     assert [got[1, t].problem for t in range(1, 6)] == [None, "b is not of type number", "missing b", "unknown tool", "arguments are no JSON object"]
     assert got[1, 1].json == '{"arguments":{"a":"q","b":2},"id":"x","name":"sum","result":"first"}'
     assert json.loads(got[2, 1].json)["arguments"] == {"b": 1.5} and not got[2, 1].answered
     assert len(got) == 7 and got[2, 2].problem == "unknown tool"
+    others = sorted((r.conv_id, r.turn, r.problem, json.loads(r.json)["result"]) for r in rows if r.answered is None)
+    late = (1, 9, "further result to a call", "late")
+    assert others == [late, late, (2, 2, "result without a call", "lost"), (2, 3, "result without a call", "nameless")]
