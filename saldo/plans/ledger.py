@@ -205,15 +205,18 @@ def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> dict[str
     }
 
 
-def load_delimited_into(store: LedgerStore, path: str, name: str, encoding: str | None = None) -> dict[str, int]:
+def load_delimited_into(
+    store: LedgerStore, path: str, name: str, encoding: str | None = None, quoted_breaks: bool | None = None
+) -> dict[str, int]:
     """Load one ';' file with a header into its source table, as `load_extract_into` does.
 
     Columns are matched by name in any case and order.  Of lines with the same
     key the later one wins.  ``encoding=None`` takes UTF-8, or Latin-1 for a
-    file that isn't valid UTF-8.  Reading has an audit row of its own.
+    file that isn't valid UTF-8.  ``quoted_breaks`` says whether quotes may hold
+    line breaks, as in `read_numbered_file`.  Reading has an audit row of its own.
     """
     with store.audited(f"{name}_file"):
-        raw = read_numbered_file(store.spark, path, L.RULES[name].columns, encoding)
+        raw = read_numbered_file(store.spark, path, L.RULES[name].columns, encoding, quoted_breaks)
     return load_extract_into(store, raw, name)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saldo.plans import ledger as J
 from saldo.sources import extracts as X
-from saldo.sources.delimited import read_delimited
+from saldo.sources.delimited import read_delimited, read_numbered_file
 from saldo.sources.store import LedgerStore
 
 MEASURES = [f"{family}_{part}" for family in ("balance_in", "turn_deb", "turn_cre", "balance_out") for part in ("rub", "val", "total")]
@@ -109,3 +109,20 @@ def test_each_file_is_read_by_its_own_encoding_and_header(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(text, encoding=encoding)
     rows = read_delimited(spark, str(tmp_path), encoding=None, with_source=True).collect()
     assert {(r.a, r.b, r.encoding) for r in rows} == {("1", "é", "UTF-8"), ("2", "é", "ISO-8859-1"), ("3", "x", "UTF-8"), ("4", "w", "UTF-8")}
+
+
+def test_a_file_without_quoted_breaks_is_read_in_parts_in_order(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    plain.write_text("A;B\n" + "".join(f'{n};"x ""{n}"""\n' for n in range(5000)))
+    broken.write_text("A;B\n" + "".join(f'{n};"x\n{n}"\n' for n in range(5000)))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8192")
+    try:
+        for path, text, split in ((plain, 'x "{}"', True), (broken, "x\n{}", False)):
+            rows = read_numbered_file(spark, str(path), ["a", "b"])
+            assert (rows.rdd.getNumPartitions() > 1) == split
+            got = sorted((r.line_no, r.a, r.b) for r in rows.collect())
+            assert [(a, b) for _, a, b in got] == [(str(n), text.format(n)) for n in range(5000)]
+    finally:
+        spark.conf.set(size, before)
