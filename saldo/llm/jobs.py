@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.llm import mixing, nearest, packing, quality, secret_scan, shingle_join, token_files, toxicity, vector_groups
+from saldo.llm import balanced_packing, mixing, nearest, packing, quality, secret_scan, shingle_join, token_files, toxicity, vector_groups
 from saldo.session import working_root
 
 
@@ -57,3 +57,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = working_root(spark, "tokens")
     token_files.write_token_files(_table(spark, folder, "documents"), path)
     return token_files.read_token_files(spark, path)
+
+
+def balanced_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in full sequences of similar attention cost."""
+    return balanced_packing.balanced_pieces(_table(spark, folder, "documents"))
