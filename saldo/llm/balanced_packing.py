@@ -124,8 +124,8 @@ def balanced_sequences(
     end id alone.  Rows that share an id are packed each on its own.
 
     Ids are written once to the shared working folder, so that encoding isn't
-    repeated; only the counts by length, at most ``capacity`` rows, reach the
-    driver.  ``linear`` weighs the linear part of a piece's cost against the square.
+    repeated, and shuffled once; only the counts by length, at most
+    ``capacity`` rows, reach the driver.  ``linear`` weighs the linear part of a piece's cost against the square.
     """
     spark = documents.sparkSession
     folder = working_root(spark, "pieces")
@@ -135,7 +135,8 @@ def balanced_sequences(
         .select("doc_id", "ids", "doc_tokens", F.explode(_cuts(F.col("doc_tokens"), capacity)).alias("start"))
         .withColumn("length", F.least(F.lit(capacity), F.col("doc_tokens") - F.col("start")).cast("long"))
         .withColumn("ids", _bytes(F.col("ids"), F.col("start"), F.col("length")))
-        .write.parquet(folder)
+        .withColumn("piece", F.monotonically_increasing_id())
+        .write.option("compression", "zstd").parquet(folder)
     )
     pieces = spark.read.parquet(folder)
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -143,16 +144,19 @@ def balanced_sequences(
         balanced_plan(counts, capacity, linear),
         "_length long, _from long, _to long, _start long, _part long, _first long, offset long",
     )
-    stretch = F.pmod(F.xxhash64("doc_id", "start"), F.lit(stretches_for(sum(counts.values()))))
-    ranked = running_totals(pieces, ["length"], stretch, ["doc_id", "start", "ids"], F.lit(1), "_rank")
+    stretch = F.pmod(F.xxhash64("piece"), F.lit(stretches_for(sum(counts.values()))))
+    ranked = running_totals(pieces.select("piece", "length"), ["length"], stretch, ["piece"], F.lit(1), "_rank")
     here = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
-    return ranked.join(F.broadcast(plan), here).select(
+    places = ranked.join(F.broadcast(plan), here).select(
+        "piece", "_start", "_part", (F.col("_first") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"
+    )
+    return pieces.join(places, "piece").select(
         "doc_id",
         (F.col("start") + F.col("_start")).alias("start"),
         F.col("_part").alias("length"),
         _bytes(F.col("ids"), F.col("_start"), F.col("_part")).alias("ids"),
         "doc_tokens",
-        (F.col("_first") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
+        "sequence_id",
         "offset",
     )
 

@@ -203,7 +203,8 @@ def secret_report(documents: DataFrame) -> DataFrame:
         return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return find_secrets(documents).select(
-        "doc_id", *[count(k) for k in KINDS],
+        "doc_id", *[count(k) for k in KINDS if k != "novel"],
         F.sha2(_joined(F.filter(spans, lambda s: s["kind"] != "novel")).cast("binary"), 256).alias("base_sha256"),
         _joined(spans).alias("spans"),
+        count("novel"),
     )

@@ -125,7 +125,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
 
     (
         documents.select("doc_id", "text")
-        .repartitionByRange("doc_id", "text")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInPandas(blocks, FILE_COLUMNS)

@@ -23,6 +23,8 @@ from saldo.operators.graph import connected_components
 ROWS_PER_CELL = 10_000
 MOST_CELLS = 1024
 CHUNK_ROWS = 1024
+#: More than the rounding error of a cosine.
+ROUNDING = 1e-14
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -55,7 +57,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, per_cell
     if not count:
         return alone
     centres = _unit(pivots(distinct, "id", "embedding", min(MOST_CELLS, -(-count // per_cell)), width))
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    # From the differences themselves, since a cosine near 1 says nothing about pivots that are almost equal.
+    apart = np.stack([np.sqrt(((centres - c) ** 2).sum(1)) for c in centres])
     radius = np.sqrt(2 - 2 * cosine) + 1e-9
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,7 +66,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, per_cell
             near = _unit(matrix(batch["embedding"], width)) @ centres.T
             home = near.argmax(1)
             # Distance to the plane halfway between both pivots, times their distance.
-            row, cell = np.nonzero(near.max(1)[:, None] - near <= radius * apart[home])
+            row, cell = np.nonzero(near.max(1)[:, None] - near <= radius * apart[home] + ROUNDING)
             yield batch.iloc[row].assign(cell=cell, home=home[row] == cell)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
