@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.money import WIDE
+from saldo.functions.money import MONEY, WIDE
 from saldo.functions.sides import ASSET, LIABILITY, is_domestic, signed
 from saldo.operators.quality import legs
 from saldo.operators.rates import days_frame
@@ -413,3 +413,115 @@ def report_mode_differences(corrected: DataFrame, as_written: DataFrame, measure
         F.col("b.as_written").alias("as_written"),
         (F.col("b.as_written") - F.col("a.corrected")).cast(WIDE).alias("difference"),
     )
+
+
+def average_daily_balances(balances: DataFrame) -> DataFrame:
+    """Average, lowest and highest daily balance of each account and month, over its days in the balance mart.
+
+    Days without a value don't count towards the averages, which are null if no day has one.
+    """
+
+    def average(value: str) -> Column:
+        return F.round(F.sum(value).cast("decimal(30,8)") / F.count(value), 8).cast(MONEY)
+
+    return balances.groupBy(F.trunc("on_date", "month").alias("month"), "account_rk").agg(
+        F.count("*").cast("int").alias("days"),
+        average("balance_out").alias("average_balance"),
+        average("balance_out_rub").alias("average_balance_rub"),
+        F.min("balance_out").alias("lowest_balance"),
+        F.max("balance_out").alias("highest_balance"),
+    )
+
+
+def open_currency_position(balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """What the bank holds in each foreign currency less what it owes in it, for each day of the balance mart.
+
+    Rouble accounts and accounts that are neither assets nor liabilities are
+    left out.  The position in roubles is taken from the mart's own rouble values.
+    """
+    versioned = attach_version(
+        balances, accounts, key="account_rk", day="on_date", unique=("on_date", "account_rk"),
+        columns=["currency_rk", "currency_code", "char_type"],
+    ).filter(~is_domestic(F.col("currency_code")) & F.col("char_type").isin(ASSET, LIABILITY))
+
+    def total(side: str, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("char_type") == side, F.col(value))), F.lit(0)).cast(WIDE)
+
+    return versioned.groupBy("on_date", "currency_rk").agg(
+        total(ASSET, "balance_out").alias("assets"),
+        total(LIABILITY, "balance_out").alias("liabilities"),
+        (total(ASSET, "balance_out") - total(LIABILITY, "balance_out")).cast(WIDE).alias("position"),
+        (total(ASSET, "balance_out_rub") - total(LIABILITY, "balance_out_rub")).cast(WIDE).alias("position_rub"),
+    )
+
+
+def account_statements(postings: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
+    """Two lines for each posting, one for each leg, with the counterparty and the account's balance at the end of the day.
+
+    Account numbers and balances are looked up once for each account and day
+    on which it is named, and then joined to the postings by both.  So a busy
+    account is spread over its days.  Accounts without a valid version or a
+    balance give null; no line is lost.
+    """
+    named = postings.select("oper_date", F.explode(F.array("debet_account_rk", "credit_account_rk")).alias("account_rk"))
+    days = versions_for_keys(named.withColumnRenamed("oper_date", "on_date"), accounts, columns=["account_number"])
+    known = days.join(balances.select("account_rk", "on_date", "balance_out"), ["account_rk", "on_date"], "left").checkpoint()
+    found = postings
+    for leg in ("debet", "credit"):
+        looked_up = known.select(
+            F.col("account_rk").alias(f"{leg}_account_rk"), F.col("on_date").alias("oper_date"),
+            F.col("account_number").alias(f"{leg}_number"), F.col("balance_out").alias(f"{leg}_balance"),
+        )
+        found = found.join(looked_up, [f"{leg}_account_rk", "oper_date"], "left")
+
+    def line(side: str, own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_account_rk").alias("account_rk"), F.col(f"{own}_number").alias("account_number"), F.col("oper_date").alias("on_date"),
+            F.lit(side).alias("side"), F.col(f"{other}_account_rk").alias("counterparty_rk"), F.col(f"{other}_number").alias("counterparty_number"),
+            F.col(f"{own}_amount").alias("amount"), F.col(f"{own}_balance").alias("balance_out"),
+        )
+
+    return found.select(F.inline(F.array(line("debit", "debet", "credit"), line("credit", "credit", "debet"))))
+
+
+def circular_fund_flows(postings: DataFrame) -> DataFrame:
+    """How many circles of three payments each account is in, by month: it pays a second account, that one a third, and that one the first.
+
+    Each pair of accounts that pay each other, in either direction, is looked
+    at from the one with fewer partners.  Even the busiest account then has
+    few pairs of its own to combine, so no account's partners are all paired up.
+    """
+    flows = (
+        postings.filter(F.col("credit_account_rk") != F.col("debet_account_rk"))
+        .select(F.trunc("oper_date", "month").alias("month"), F.col("credit_account_rk").alias("payer"), F.col("debet_account_rk").alias("payee"))
+        .distinct()
+    )
+    low, high = F.least("payer", "payee"), F.greatest("payer", "payee")
+    forth = F.col("payer") < F.col("payee")
+    pairs = flows.groupBy("month", low.alias("a"), high.alias("b")).agg(F.max(forth).alias("forth"), F.max(~forth).alias("back")).checkpoint()
+    partners = pairs.select("month", F.explode(F.array("a", "b")).alias("account")).groupBy("month", "account").count()
+    ranked = pairs
+    for end in ("a", "b"):
+        ranked = ranked.join(partners.select("month", F.col("account").alias(end), F.struct("count", "account").alias(f"rank_{end}")), ["month", end])
+    # out: the account with fewer partners pays the other one; into: it is paid by it.
+    first = F.col("rank_a") < F.col("rank_b")
+    edges = ranked.select(
+        "month", F.when(first, F.col("rank_a")).otherwise(F.col("rank_b")).alias("x"), F.when(first, F.col("rank_b")).otherwise(F.col("rank_a")).alias("y"),
+        F.when(first, F.col("forth")).otherwise(F.col("back")).alias("out"), F.when(first, F.col("back")).otherwise(F.col("forth")).alias("into"),
+    ).checkpoint()
+
+    def named(y: str, out: str, into: str) -> DataFrame:
+        return edges.select("month", "x", F.col("y").alias(y), F.col("out").alias(out), F.col("into").alias(into))
+
+    # x has fewer partners than y, and y fewer than z.
+    across = edges.select("month", F.col("x").alias("y"), F.col("y").alias("z"), F.col("out").alias("yz"), F.col("into").alias("zy"))
+    wedges = named("y", "xy", "yx").join(named("z", "xz", "zx"), ["month", "x"]).filter(F.col("y") < F.col("z"))
+    circles = (F.col("xy") & F.col("yz") & F.col("zx")).cast("long") + (F.col("xz") & F.col("zy") & F.col("yx")).cast("long")
+    return (
+        wedges.join(across, ["month", "y", "z"])
+        .withColumn("circles", circles)
+        .filter("circles > 0")
+        .select("month", F.explode(F.array("x", "y", "z")).alias("account"), "circles")
+        .groupBy("month", F.col("account.account").alias("account_rk"))
+        .agg(F.sum("circles").alias("circles"))
+    )

@@ -50,7 +50,7 @@ class Field:
                 out.append(("date", self.raw().isNotNull() & self.value().isNull()))
         if self.number:
             # NaN stands for a missing number.
-            given = self.raw().isNotNull() & (self.raw().cast("string") != "NaN")
+            given = self.raw().isNotNull() & ~self.raw().try_cast("double").eqNullSafe(F.lit(float("nan")))
             out.append(("type", given & self.value().isNull()))
         if self.width is not None:
             length = F.char_length(self.value())

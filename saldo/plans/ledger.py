@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from saldo.operators import form101 as R
 from saldo.operators import loading as L
 from saldo.operators import turnover as TO
 from saldo.sources import extracts as X
-from saldo.sources.delimited import conform, read_delimited, read_numbered_file, require_readable, write_delimited
+from saldo.sources.delimited import conform, read_delimited, read_numbered_file, write_delimited
 from saldo.sources.store import LedgerStore
 
 TURNOVER = "dm_account_turnover_f"
@@ -257,6 +257,51 @@ def apply_posting_delivery(store: LedgerStore, raw: DataFrame, start: dt.date, e
     return days
 
 
+def refresh_after_delivery(
+    store: LedgerStore, raw: DataFrame, start: dt.date, end: dt.date, report_dates: list[dt.date], delivery: str
+) -> list[dt.date]:
+    """Add a late posting delivery and bring the marts of [start, end] and the closed sheets up to date.
+
+    Turnover is rewritten on the touched days, balances from the first of them
+    on, and the sheets whose period ends on that day or later.  Earlier days
+    and periods stay as they are.  Returns the report dates of the rewritten sheets.
+    """
+    days = apply_posting_delivery(store, raw, start, end, delivery)
+    if not days:
+        return []
+    sources = StoreSources(store)
+    with store.audited(BALANCE):
+        refresh_balances(store, sources, min(days), end)
+    touched = [d for d in report_dates if report_period(d)[1] >= min(days)]
+    if touched:
+        build_reports(store, sources, touched)
+    return touched
+
+
+#: The amounts that control totals are taken of.
+CONTROLLED = {X.POSTINGS: "debet_amount", X.BALANCES: "balance_out", X.RATES: "reduced_cource"}
+
+
+def load_files(store: LedgerStore, files: dict[str, str]) -> DataFrame:
+    """Load all six source tables from delimited files, given by table name.
+
+    Returns one row per table: rows_read, rows_rejected, rows_superseded,
+    rows_loaded and control_total, the sum of the table's amounts afterwards.
+    A missing file or an unknown column stops the load of its table; the error
+    is raised after the audit row is written.
+    """
+    rows = []
+    for name in X.EXTRACT_NAMES:
+        counts = load_delimited_into(store, files[name], name)
+        amount = F.sum(CONTROLLED[name]) if name in CONTROLLED else None
+        total = None if amount is None else store.table(name).agg(F.coalesce(amount, F.lit(0)).cast("decimal(38,8)")).first()[0]
+        rows.append((name, *[counts[c] for c in ("rows_read", "rows_rejected", "rows_superseded", "rows_loaded")], total))
+    return store.spark.createDataFrame(
+        rows,
+        "table_name string, rows_read bigint, rows_rejected bigint, rows_superseded bigint, rows_loaded bigint, control_total decimal(38,8)",
+    )
+
+
 def load_source_layer(store: LedgerStore, extracts: X.Extracts) -> DataFrame:
     """Load all six extracts; a failing load does not stop the others.
 
@@ -415,6 +460,10 @@ def _in_periods(report_dates: list[dt.date]) -> Column:
 
 # -- report files ------------------------------------------------------------
 
+def report_path(directory: str, run_date: dt.date) -> str:
+    return f"{directory.rstrip('/')}/form101_{run_date.strftime('%Y%m%d')}.csv"
+
+
 def export_report(store: LedgerStore, directory: str, run_date: dt.date, report_dates: list[dt.date] | None = None) -> str:
     """Write the report table, sorted, to ``directory``/form101_<yyyymmdd>.csv.
 
@@ -422,7 +471,7 @@ def export_report(store: LedgerStore, directory: str, run_date: dt.date, report_
     last).  Decimals keep all eight places in plain notation; nulls are
     empty fields.  Returns the file path.
     """
-    path = f"{directory.rstrip('/')}/form101_{run_date.strftime('%Y%m%d')}.csv"
+    path = report_path(directory, run_date)
     with store.audited(f"{REPORT}_export"):
         report = store.table(REPORT)
         if report_dates is not None:
@@ -452,7 +501,9 @@ def import_report(store: LedgerStore, path: str) -> DataFrame:
     with store.audited(REPORT_COPY):
         raw = read_delimited(store.spark, path)
         typed = conform(raw, spec.columns)
-        require_readable(raw, spec.columns)
+        wrong = R.invalid_fields(raw).groupBy("column_name").count().collect()
+        if wrong:
+            raise ValueError(f"fields that the report can't hold: {dict(map(tuple, wrong))}")
         store.replace_table(typed, REPORT_COPY)
     return store.table(REPORT_COPY)
 
@@ -475,3 +526,39 @@ def monthly_close(store: LedgerStore, extracts: X.Extracts, directory: str, repo
     build_reports(store, sources, [report_date])
     path = export_report(store, directory, run_date, [report_date])
     return import_report(store, path)
+
+
+def close_months(
+    store: LedgerStore, files: dict[str, str], directory: str, report_dates: list[dt.date], run_dates: list[dt.date], run: str
+) -> DataFrame:
+    """Load the delivered files, given by table name, and close the months of ``report_dates`` one after another.
+
+    For each month: its turnover, its balances, its sheet, one export of all
+    sheets so far and the import of that file into the report copy.  Each step is
+    recorded under the name ``run``; called again with the same name after a
+    stop, the run goes on with the step that wasn't finished.  Returns the report copy.
+    """
+    sources = StoreSources(store)
+    steps = [(f"load {name}", partial(load_delimited_into, store, path, name)) for name, path in files.items()]
+    opening_day = report_period(report_dates[0])[2]
+    if not store.table(BALANCE).filter(F.col("on_date") <= F.lit(opening_day)).limit(1).count():
+        steps.append(("seed", partial(seed_opening, store, sources, opening_day)))
+    for number, (report_date, run_date) in enumerate(zip(report_dates, run_dates, strict=True), 1):
+        first, last, _ = report_period(report_date)
+        so_far = sorted({*_reported(store, first), *report_dates[:number]})
+        path = report_path(directory, run_date)
+        steps += [
+            (f"turnover {first}", partial(refresh_turnover, store, sources, first, last)),
+            (f"balances {first}", partial(refresh_balances, store, sources, first, last)),
+            (f"sheet {first}", partial(build_reports, store, sources, [report_date])),
+            (f"export {first}", partial(export_report, store, directory, run_date, so_far)),
+            (f"import {first}", partial(import_report, store, path)),
+        ]
+    store.run_steps(run, steps)
+    return store.table(REPORT_COPY)
+
+
+def _reported(store: LedgerStore, before: dt.date) -> list[dt.date]:
+    """Report dates of the sheets of earlier periods, one for each month."""
+    ends = store.table(REPORT).filter(F.col("from_date") < F.lit(before)).select(F.date_add("to_date", 1)).distinct()
+    return [r[0] for r in ends.collect()]

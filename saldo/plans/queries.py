@@ -167,7 +167,7 @@ def account_balance_as_written(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the span twice, the second time day by day for January; marts unchanged."""
+    """Backfill the span, and then once more; the second run changes nothing."""
     store = fresh_store(spark, "backfill")
     src = _sources(spark, folder)
     J.seed_opening(store, src, OPENING_DAY)
@@ -581,6 +581,37 @@ def report_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def average_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Average, lowest and highest daily balance per account and month of the span."""
+    from saldo.operators import analytics as A
+
+    balance, _, _ = _built_marts(spark, folder)
+    return A.average_daily_balances(_in_span(balance))
+
+
+def open_currency_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets less liabilities per foreign currency and day of the span."""
+    from saldo.operators import analytics as A
+
+    balance, _, src = _built_marts(spark, folder)
+    return A.open_currency_position(_in_span(balance), src.accounts)
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Both legs of every posting of the span, with counterparty and closing balance."""
+    from saldo.operators import analytics as A
+
+    balance, _, src = _built_marts(spark, folder)
+    return A.account_statements(_in_span(src.postings, "oper_date"), src.accounts, _in_span(balance))
+
+
+def circular_fund_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose money returns to them through two others within a month of the span."""
+    from saldo.operators import analytics as A
+
+    return A.circular_fund_flows(_in_span(_sources(spark, folder).postings, "oper_date"))
+
+
 # -- sketches, samples and the posting graph ---------------------------------
 
 def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,17 @@ period, so a refresh rewrites only the slices it names and reads prune to the
 days they filter on.
 
 Writes:
-* ``replace_table``: the whole table.
+* ``replace_table``: the whole table.  The new rows are written to a folder of
+  their own, and only then does the table point to it, so a failed write leaves
+  the old rows.
 * ``replace_slices``: dynamic partition overwrite of the slices present in the
   result, plus a static overwrite with no rows for each stored slice that was
   requested and came out empty, so a recomputed day that lost all its rows ends up empty.
 * ``append``.
 * ``replace_delivery``: the partitions of one delivery, so a retry repeats nothing.
-* ``upsert``: a keyed merge computed against the current table, staged to the
-  checkpoint folder, then written in place of the table.
-Results that read the table they replace are staged with ``checkpoint`` first.
+* ``upsert``: a keyed merge computed against the current table, or against the
+  partitions that the incoming rows fall into where the partition belongs to the key.
+Slices that are computed from the table they replace are staged with ``checkpoint`` first.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
-from typing import Iterable, Iterator
+from typing import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +163,7 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._known: set[str] = set()
+        self._versions: dict[str, list[str]] = {}
         self._layers: set[str] = set()
 
     # -- naming -----------------------------------------------------------
@@ -178,7 +181,16 @@ class LedgerStore:
         return self._ensure(spec)
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
+        """The folder of the table's latest whole version: the first one, or ``<folder>.<number>`` after replacements."""
+        first = f"{self.root}/{spec.layer}/{spec.name}"
+        whole = [v for v in self._written_versions(first) if self._exists(f"{v}/_SUCCESS")]
+        return whole[-1] if whole else first
+
+    def _written_versions(self, first: str) -> list[str]:
+        sc = self.spark.sparkContext
+        pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{first}.[0-9]*")
+        found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(status.getPath().toString() for status in found)
 
     # -- layout -----------------------------------------------------------
     def create_tables(self) -> list[str]:
@@ -199,17 +211,19 @@ class LedgerStore:
                 f"CREATE DATABASE IF NOT EXISTS {self.database(spec.layer)} LOCATION '{self.root}/{spec.layer}'"
             )
             self._layers.add(spec.layer)
-        cols = ", ".join(f"{c} {t}" for c, t in spec.columns)
-        part = f" PARTITIONED BY ({', '.join(spec.partitions)})" if spec.partitions else ""
-        existed = self.spark.catalog.tableExists(fqn)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {fqn} ({cols}) USING parquet{part} LOCATION '{self.location(spec)}'"
-        )
-        if spec.partitions and not existed and self._exists(self.location(spec)):
-            self.spark.sql(f"MSCK REPAIR TABLE {fqn}")
+        if not self.spark.catalog.tableExists(fqn):
+            folder = self.location(spec)
+            self._create(fqn, spec, folder)
+            if spec.partitions and self._exists(folder):
+                self.spark.sql(f"MSCK REPAIR TABLE {fqn}")
         self._known.add(fqn)
         return fqn
 
+    def _create(self, fqn: str, spec: TableSpec, folder: str) -> None:
+        cols = ", ".join(f"{c} {t}" for c, t in spec.columns)
+        part = f" PARTITIONED BY ({', '.join(spec.partitions)})" if spec.partitions else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {fqn} ({cols}) USING parquet{part} LOCATION '{folder}'")
+
     def _exists(self, path: str) -> bool:
         """Whether ``path`` exists, asked through the Hadoop file system of the session."""
         sc = self.spark.sparkContext
@@ -243,14 +257,43 @@ class LedgerStore:
             self.spark.conf.set(key, old)
 
     # -- writes -----------------------------------------------------------
-    def replace_table(self, df: DataFrame, name: str, layer: str | None = None, staged: bool = False) -> None:
-        """Replace the whole table with ``df``."""
+    def replace_table(self, df: DataFrame, name: str, layer: str | None = None) -> None:
+        """Replace the whole table with ``df``, which may be computed from the table itself.
+
+        The rows are written as a new version next to the old one, and then the
+        table is pointed to it.  If writing fails, the table keeps its rows.  If
+        the session ends between the two steps, the next one finds the new version.
+        """
         spec = self.spec(name, layer)
-        data = self._ordered(df, spec)
-        if staged:
-            data = data.checkpoint(eager=True)
-        with self._overwrite_mode("static"):
-            data.write.insertInto(self.fqn(name, layer), overwrite=True)
+        fqn = self.fqn(name, layer)
+        first = f"{self.root}/{spec.layer}/{spec.name}"
+        number = max([int(v.rpartition(".")[2]) for v in self._written_versions(first)], default=0) + 1
+        folder, incoming = f"{first}.{number:06d}", f"{fqn}__incoming"
+        self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+        self._create(incoming, spec, folder)
+        try:
+            with self._overwrite_mode("static"):
+                self._ordered(df, spec).write.insertInto(incoming, overwrite=True)
+        except BaseException:
+            self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+            raise
+        if spec.partitions:
+            # Partitions have places of their own in the catalog, so the whole entry is exchanged.
+            self.spark.sql(f"DROP TABLE {fqn}")
+            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {fqn}")
+        else:
+            self.spark.sql(f"ALTER TABLE {fqn} SET LOCATION '{folder}'")
+            self.spark.sql(f"DROP TABLE {incoming}")
+        self._drop_old_versions(fqn, folder)
+
+    def _drop_old_versions(self, fqn: str, folder: str) -> None:
+        """Remove the versions that this store wrote, but for the latest and the one before, which may still be read."""
+        written = self._versions.setdefault(fqn, [])
+        written.append(folder)
+        while len(written) > 2:
+            sc = self.spark.sparkContext
+            old = sc._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(sc._jsc.hadoopConfiguration()).delete(old, True)
 
     def append(self, df: DataFrame, name: str, layer: str | None = None) -> None:
         spec = self.spec(name, layer)
@@ -333,7 +376,8 @@ class LedgerStore:
         incoming value of every column ``incoming`` carries (a null
         overwrites) and keep the stored value of the others.  ``incoming``
         must hold one row per key.  The merge is one full outer join on the
-        key, staged to the checkpoint folder before it replaces the table.
+        key.  Where the table's partition belongs to the key, only the
+        partitions of incoming rows are read and rewritten.
         """
         spec = self.spec(name)
         key = list(key)
@@ -347,6 +391,10 @@ class LedgerStore:
             )
             self.replace_table(filled, name)
             return
+        slices = None
+        if spec.partition in key:
+            slices = [r[0] for r in incoming.select(spec.partition).distinct().collect()]
+            target = target.filter(F.col(spec.partition).isin(slices))
         inc = incoming.select(*key, *[F.col(c).alias(f"_in_{c}") for c in carried], F.lit(True).alias("_in"))
         merged = target.join(inc, key, "full")
         out = []
@@ -357,7 +405,10 @@ class LedgerStore:
                 out.append(F.when(F.col("_in"), F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c))
             else:
                 out.append(F.col(c))
-        self.replace_table(merged.select(*out), name, staged=True)
+        if slices is None:
+            self.replace_table(merged.select(*out), name)
+        else:
+            self.replace_slices(merged.select(*out), name, slices, staged=True)
 
     # -- audit ------------------------------------------------------------
     @contextmanager
@@ -397,6 +448,20 @@ class LedgerStore:
             self.append(self.spark.createDataFrame([row], schema), "logs")
 
 
+    def run_steps(self, run: str, steps: Iterable[tuple[str, Callable[[], object]]]) -> None:
+        """Do the steps of one run in order, leaving out those that the audit table has as done.
+
+        Each step is recorded as ``run/step``, so a run that stopped goes on
+        where it was.  A step that stopped halfway is done again from its start.
+        """
+        ended = self.table("logs").filter(F.col("affected_table_name").startswith(f"{run}/") & (F.col("status") == "SUCCESS"))
+        done = {r[0] for r in ended.select("affected_table_name").distinct().collect()}
+        for name, step in steps:
+            if f"{run}/{name}" not in done:
+                with self.audited(f"{run}/{name}"):
+                    step()
+
+
 def fresh_store(spark: SparkSession, label: str = "store") -> LedgerStore:
     """A new, empty store under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.sources import delimited as D
-from saldo.sources.store import LedgerStore
+from saldo.sources.store import LedgerStore, fresh_store
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 TURNOVER = "on_date date, account_rk bigint, credit_amount decimal(23,8), credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)"
@@ -106,3 +106,39 @@ def test_null_tokens(spark):
     df = spark.createDataFrame([("NA",), ("NULL",), ("x",), ("",)], "v string")
     out = [r.v for r in D.conform(df, [("v", "string")], null_tokens=D.COMMON_NULL_TOKENS).collect()]
     assert out == [None, None, "x", None]
+
+
+def _failing(rows, column):
+    """The same rows, but one of them raises an error while it is written."""
+    return rows.withColumn(column, F.when(F.col("account_rk") == 2, F.raise_error(F.lit("made to fail"))).otherwise(F.col(column)))
+
+
+def test_a_failed_write_leaves_the_old_rows(spark):
+    store = fresh_store(spark, "failing")
+    balances = spark.createDataFrame([("2024-01-01", a, 1, 5) for a in (1, 2)], "on_date string, account_rk long, currency_rk long, balance_out int")
+    balances = balances.withColumn("on_date", F.col("on_date").cast("date"))
+    quarantine = balances.select("account_rk", "currency_rk", F.lit("x").alias("reason"))
+    quarantine = quarantine.select(*[F.col(c) if c in quarantine.columns else F.lit(None).alias(c) for c in store.spec("ft_balance_f", "qr").column_names])
+    for layer, rows in ((None, balances), ("qr", quarantine)):
+        store.replace_table(rows, "ft_balance_f", layer)
+        with pytest.raises(Exception, match="made to fail"):
+            store.replace_table(_failing(rows, "currency_rk"), "ft_balance_f", layer)
+        assert store.table("ft_balance_f", layer).count() == 2
+    with pytest.raises(Exception, match="made to fail"):
+        store.upsert(_failing(balances, "currency_rk"), "ft_balance_f", ["on_date", "account_rk"])
+    assert store.table("ft_balance_f").count() == 2
+    store.replace_table(store.table("ft_balance_f").filter("account_rk = 1"), "ft_balance_f")
+    again = LedgerStore(spark, store.root, namespace=f"again_{store.namespace}")
+    assert [r.account_rk for r in again.table("ft_balance_f").collect()] == [1]
+
+
+def test_a_merge_leaves_other_days_alone(spark):
+    store = fresh_store(spark, "merge")
+    days = spark.sql("select date'2024-01-01' + cast(id % 3 as int) on_date, id account_rk, 1L currency_rk, id balance_out from range(9)")
+    store.replace_table(days, "ft_balance_f")
+    before = {f for f in store.table("ft_balance_f").inputFiles() if "2024-01-02" not in f}
+    incoming = spark.sql("select date'2024-01-02' on_date, explode(array(1L, 50L)) account_rk, 100L balance_out")
+    store.upsert(incoming, "ft_balance_f", ["on_date", "account_rk"])
+    assert before == {f for f in store.table("ft_balance_f").inputFiles() if "2024-01-02" not in f}
+    rows = {(r.account_rk, r.currency_rk, int(r.balance_out)) for r in store.table("ft_balance_f").filter("on_date = '2024-01-02'").collect()}
+    assert rows == {(1, 1, 100), (4, 1, 4), (7, 1, 7), (50, None, 100)}

@@ -12,8 +12,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from saldo.operators.form101 import changed_figures, invalid_fields
 from saldo.plans import ledger as J
 from saldo.plans import queries as Q
+from saldo.sources.delimited import as_text, write_delimited
 from saldo.sources.extracts import extract_path, read_extract
 from saldo.sources.store import fresh_store
 
@@ -216,6 +218,20 @@ EXPECTED = {
     ],
     "approx_heavy_hitter_accounts": [(1, 0.6), (2, 0.2), (3, 0.4), (4, 0.2), (5, 0.2), (101, 0.4)],
     "fund_flow_reach": [(5, 1)],
+    "account_statements": [
+        (1, NUMBERS[1], JAN, "debit", 3, NUMBERS[3], 100, 980), (3, NUMBERS[3], JAN, "credit", 1, NUMBERS[1], 100, 600),
+        (2, NUMBERS[2], JAN, "debit", 1, NUMBERS[1], 2, 12), (1, NUMBERS[1], JAN, "credit", 2, NUMBERS[2], 120, 980),
+        (1, NUMBERS[1], JAN_END, "debit", 4, NUMBERS[4], 30, 1010), (4, NUMBERS[4], JAN_END, "credit", 1, NUMBERS[1], 30, 30),
+        (101, None, day(2, 10), "debit", 3, None, 9, None), (3, None, day(2, 10), "credit", 101, None, 9, None),
+        (5, NUMBERS[5], PAID, "debit", 101, None, 7, -7), (101, None, PAID, "credit", 5, NUMBERS[5], 7, None),
+    ],
+    "open_currency_position": [(d, 35, 12, 0, 12, 720) for d in days(JAN, JAN_END)],
+    "average_daily_balances": [
+        (JAN, 1, 31, Decimal("980.96774194"), Decimal("980.96774194"), 980, 1010), (JAN, 2, 31, 12, 720, 12, 12), (JAN, 3, 31, 600, 600, 600, 600),
+        (JAN, 4, 31, Decimal("0.96774194"), Decimal("0.96774194"), 0, 30),
+        (day(3, 1), 5, 17, 0, 0, 0, 0), *[(day(m, 1), 5, n, -7, -7, -7, -7) for m, n in ((4, 30), (5, 31), (6, 30))],
+    ],
+    "circular_fund_flows": [],
 }
 
 
@@ -272,3 +288,82 @@ def test_a_retried_delivery_counts_once(spark, ledger):
         assert J.apply_posting_delivery(store, late, JAN, SPAN_END, "late") == [day(2, 10)]
     assert store.table("ft_posting_f").count() == 5 and store.table("ft_posting_f", layer="qr").count() == 2
     assert in_order(store.table(J.TURNOVER).collect()) == in_order(TURNOVER)
+
+
+def test_a_late_delivery_changes_only_later_figures(spark, ledger):
+    store, postings = fresh_store(spark, "late"), read_extract(spark, ledger, "ft_posting_f")
+    april = F.col("oper_date") == "01-04-2024"
+    J.load_extract_into(store, postings.filter(~april), "ft_posting_f")
+    for name in TABLES:
+        if name not in ("ft_posting_f", "md_currency_d"):
+            J.load_extract_into(store, read_extract(spark, ledger, name), name)
+    sources = J.StoreSources(store)
+    J.seed_opening(store, sources, SEED)
+    J.backfill(store, sources, JAN, SPAN_END)
+    before = J.build_reports(store, sources, Q.MONTHLY_REPORT_DATES).checkpoint()
+    for _ in range(2):
+        changed = J.refresh_after_delivery(store, postings.filter(april), JAN, SPAN_END, Q.MONTHLY_REPORT_DATES, "april")
+        assert changed == [day(5, 1), day(6, 1), day(7, 1)]
+    assert in_order(store.table(J.REPORT).collect()) == in_order(EXPECTED["form101_all_months"])
+    assert in_order(store.table(J.BALANCE).filter("on_date >= '2024-01-01'").collect()) == in_order(BALANCES)
+    figures = [
+        (day(4, 1), "turn_deb_rub", 0, 7, 7), (day(4, 1), "turn_deb_total", 0, 7, 7),
+        *[(day(m, 1), f"{f}_{part}", 0, -7, -7) for m, fs in ((4, ["balance_out"]), (5, ["balance_in", "balance_out"]), (6, ["balance_in", "balance_out"]))
+          for f in fs for part in ("rub", "total")],
+    ]
+    want = [(first, "А", "30109", "П", *rest) for first, *rest in figures]
+    assert in_order(changed_figures(before, store.table(J.REPORT)).collect()) == in_order(want)
+
+
+@pytest.fixture(scope="module")
+def files(spark, ledger, tmp_path_factory):
+    """The six tables as delivered files, without line numbers."""
+    folder, out = tmp_path_factory.mktemp("files"), {}
+    for name in TABLES:
+        rows = read_extract(spark, ledger, name)
+        out[name] = write_delimited(as_text(rows.drop("line_no")), f"{folder}/{name}.csv", bom=False)
+    return out
+
+
+def test_files_load_with_control_totals(spark, files, tmp_path):
+    damaged = [("01-01-2024", "3", "1", "100.5", "7.25"), ("01-01-2024", "3", "1", "10000000000000000", "1"), ("01-01-2024", "3", "1", "", "5x"), ("", "3", "1", "", "")]
+    columns = ["OPER_DATE", "CREDIT_ACCOUNT_RK", "DEBET_ACCOUNT_RK", "CREDIT_AMOUNT", "DEBET_AMOUNT"]
+    path = write_delimited(spark.createDataFrame(damaged, columns), str(tmp_path / "postings.csv"))
+    found = {r[0]: tuple(r)[1:] for r in J.load_files(fresh_store(spark, "files"), files | {"ft_posting_f": path}).collect()}
+    assert found["ft_posting_f"] == (4, 3, 0, 1, Decimal("7.25")) and found["ft_balance_f"] == (5, 0, 1, 4, 2510)
+    assert found["md_exchange_rate_d"] == (4, 0, 0, 4, 121) and found["md_currency_d"] == (3, 1, 0, 2, None)
+
+
+def test_a_stopped_close_goes_on_with_the_unfinished_step(spark, files, monkeypatch):
+    store, dates, export = fresh_store(spark, "stopped"), [day(2, 1), day(3, 1), day(4, 1)], J.export_report
+    arguments = (store, files, f"{store.root}/export", dates, dates, "first quarter")
+
+    def failing(*args):
+        if args[2] == day(3, 1):
+            raise OSError("the disk is full")
+        return export(*args)
+
+    monkeypatch.setattr(J, "export_report", failing)
+    with pytest.raises(OSError):
+        J.close_months(*arguments)
+    monkeypatch.setattr(J, "export_report", export)
+    copy = J.close_months(*arguments)
+    assert in_order(copy.collect()) == in_order([*JANUARY_SHEET, later_sheet(3, 31, 0, 0, 0)])
+    runs = [(r.affected_table_name, r.status) for r in store.table("logs").collect() if r.affected_table_name.startswith("first quarter/")]
+    assert len([r for r in runs if r[1] == "SUCCESS"]) == len({r[0] for r in runs}) == 6 + 1 + 3 * 5
+    assert [r[0] for r in runs if r[1] == "FAILED"] == ["first quarter/export 2024-02-01"]
+
+
+def test_invalid_report_fields_keep_the_copy(spark, tmp_path):
+    store, columns = fresh_store(spark, "fields"), ["from_date", "to_date", "chapter", "ledger_account", "characteristic", *MEASURES]
+    good = ("2024-01-01", "2024-01-31", "А", "30102", "", *["1.50000000"] * 12)
+    J.import_report(store, write_delimited(spark.createDataFrame([good], columns), str(tmp_path / "good.csv")))
+    bad = [good, ("2024-02-01", "2024-02-30", "АА", "301020", "А", "-1x", "1e20", *[""] * 10), ("2024-3-1", "2024-03-31", "", "", "", *["0"] * 12)]
+    raw = spark.createDataFrame(bad, columns)
+    line, other = ("2024-02-01", "АА", "301020", "А"), ("2024-3-1", None, None, None)
+    want = [("to_date", "2024-02-30"), ("chapter", "АА"), ("ledger_account", "301020"), ("balance_in_rub", "-1x"), ("balance_in_val", "1e20")]
+    assert in_order(invalid_fields(raw).collect()) == in_order([*[(*line, *w) for w in want], (*other, "from_date", "2024-3-1")])
+    with pytest.raises(ValueError, match="can't hold"):
+        J.import_report(store, write_delimited(raw, str(tmp_path / "bad.csv")))
+    assert [r.balance_in_rub for r in store.table(J.REPORT_COPY).collect()] == [Decimal("1.5")]
+    assert store.table("logs").filter("status = 'FAILED'").count() == 1
