@@ -152,32 +152,36 @@ def sizes_by_source(sizes: DataFrame) -> DataFrame:
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words the mixture takes from it."""
+    """Per document: its size, its source's size and target, the words the mixture takes from it, and the first slot that reads it.
+
+    The slot says when the document's turn comes in the mixture; it is null for a document that isn't read.
+    """
     sizes = source_sizes(documents)
     targets = source_targets(sizes_by_source(sizes)).checkpoint(eager=True)
-    taken = mix_sources(sizes, targets).groupBy("doc_id", "source").agg(F.sum("words").alias("taken"))
-    taken = taken.select(F.col("doc_id").alias("_doc"), F.col("source").alias("_from"), "taken")
+    taken = (
+        mix_sources(sizes, targets)
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_from"))
+        .agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    )
     per_source = targets.select(F.col("source").alias("_source"), F.col("size").alias("source_size"), "target")
     return (
         sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_from")), "left")
         .join(per_source, F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
     )
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the mixture reads, each row as often as the mixture begins it; columns unchanged."""
+    """The documents that the mixture reads, each row as often as the mixture begins it, in the order of the schedule.
+
+    Columns are unchanged.  Any stretch of the result has nearly the wanted mixture.
+    """
     sizes = source_sizes(documents)
     targets = source_targets(sizes_by_source(sizes)).checkpoint(eager=True)
-    copies = (
+    begun = (
         mix_sources(sizes, targets)
         .filter("first_word = 0")
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_from"))
-        .agg(F.count("*").alias("_copies"))
+        .select(F.col("doc_id").alias("_doc"), F.col("source").alias("_from"), F.col("slot").alias("_slot"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_from"))
-    return (
-        documents.join(copies, same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-        .select(*[documents[c] for c in documents.columns])
-    )
+    return documents.join(begun, same).orderBy("_slot", "_doc").select(*[documents[c] for c in documents.columns])
