@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.money import MONEY, to_roubles
+from saldo.functions.money import MONEY, WIDE, to_roubles
 from saldo.functions.sides import signed
 from saldo.operators.rates import daily_rate_any_currency, rate_calendar, rates_on_day
 from saldo.operators.validity import attach_version, valid_on, version_days
@@ -77,6 +77,41 @@ def valid_movement(turnover: DataFrame, accounts: DataFrame, start: dt.date, end
     )
 
 
+def carry_forward(state: DataFrame, turnover: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The state of the evening of ``end`` from that of the evening before ``start``.
+
+    A state holds, per account, its opening balance (``opening``) and debit less
+    credit since then over the days on which it had a version (``moved``).  The
+    movement carries no sign, so it holds for accounts that close for a while
+    or change sides.  Only the turnover of [start, end] is read.
+    """
+    moved = valid_movement(turnover, accounts, start, end).select("account_rk", F.col("carried").alias("moved"))
+    return (
+        state.select("account_rk", "opening", "moved")
+        .unionByName(moved, allowMissingColumns=True)
+        .groupBy("account_rk")
+        .agg(F.sum("opening").cast(MONEY).alias("opening"), F.sum("moved").cast(WIDE).alias("moved"))
+    )
+
+
+def closing_balances(state: DataFrame, accounts: DataFrame, rates: DataFrame, day: dt.date) -> DataFrame:
+    """The rows ``account_balance`` holds for ``day``, from the state of that evening."""
+    versions = valid_on(accounts, day, key="account_rk").select("account_rk", "char_type", "currency_rk")
+    moved = signed(F.col("char_type"), F.coalesce(F.col("moved"), F.lit(0)))
+    rate = rates_on_day(rates, day).select("currency_rk", "rate")
+    return (
+        versions.join(state, "account_rk", "left")
+        .withColumn("balance_out", (F.coalesce(F.col("opening"), F.lit(0)) + moved).cast(MONEY))
+        .join(rate, "currency_rk", "left")
+        .select(
+            F.lit(day).alias("on_date"),
+            "account_rk",
+            "balance_out",
+            to_roubles(F.col("balance_out"), F.coalesce(F.col("rate"), F.lit(1))).alias("balance_out_rub"),
+        )
+    )
+
+
 def account_balance(
     accounts: DataFrame,
     opening: DataFrame,

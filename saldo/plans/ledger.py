@@ -26,6 +26,8 @@ from saldo.sources.store import LedgerStore
 
 TURNOVER = "dm_account_turnover_f"
 BALANCE = "dm_account_balance_f"
+#: What balances are carried from: see `evening_state`.
+STATE = "dm_account_state_f"
 REPORT = "dm_f101_round_f"
 REPORT_COPY = "dm_f101_round_f_v2"
 # The as-written sheet multiplies rows, so its measures need decimal(38,8).
@@ -194,6 +196,8 @@ def load_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> dict[str
             store.replace_table(rows, name)
         else:
             store.upsert(rows, name, rules.key)
+            if name == X.ACCOUNTS:
+                store.clear_slices(STATE)
     metrics = seen.get
     passing = int(metrics["rows_read"]) - int(metrics["rows_rejected"])
     loaded = passing if rules.key is None else rows.count()
@@ -234,6 +238,8 @@ def upsert_extract_into(store: LedgerStore, raw: DataFrame, name: str) -> None:
     with store.audited(name):
         store.replace_table(bad, name, layer="qr")
         store.upsert(L.load_extract(raw, rules), name, rules.key, columns=rules.columns)
+        if name == X.ACCOUNTS:
+            store.clear_slices(STATE)
 
 
 def apply_posting_delivery(store: LedgerStore, raw: DataFrame, start: dt.date, end: dt.date, delivery: str) -> list[dt.date]:
@@ -334,6 +340,7 @@ def seed_opening(store: LedgerStore, sources: Sources, day: dt.date, as_written:
     Corrected: replaces the day.  As written: appends, as the source script did.
     """
     day = as_date(day)
+    store.clear_slices(STATE)
     if as_written:
         store.append(B.seed_opening_balances_as_written(sources.balances, sources.rates, day), BALANCE)
     else:
@@ -354,14 +361,40 @@ def refresh_turnover(
         rows = TO.account_turnover_as_written(sources.postings, sources.rates, start, end)
     else:
         rows = TO.account_turnover(sources.postings, sources.accounts, sources.rates, start, end, days)
+    store.clear_slices(STATE, since=min(days, default=start) if days is not None else start)
     store.replace_slices(rows, TURNOVER, days if days is not None else day_range(start, end))
 
 
+def evening_state(store: LedgerStore, accounts: DataFrame, day: dt.date) -> DataFrame:
+    """Per account its opening balance and movement up to the evening of ``day``, as `balance.carry_forward` has them.
+
+    Carried on from the latest stored state, or from the balance mart's first
+    day where there is none, and stored, so the next run reads only the
+    turnover since.  New turnover clears the states from its day on; new
+    accounts or opening balances clear all.
+    """
+    since, state = None, None
+    for stored in reversed([d for d in store.slices(STATE) if d <= day]):
+        rows = store.table(STATE).filter(F.col("on_date") == F.lit(stored))
+        if rows.limit(1).count():
+            since, state = stored, rows
+            break
+    if since is None:
+        mart = store.table(BALANCE).filter(F.col("on_date") <= F.lit(day))
+        since = mart.agg(F.min("on_date")).first()[0]
+        first = mart.filter(F.col("on_date") == F.lit(since))
+        state = first.select("account_rk", F.col("balance_out").alias("opening"), F.lit(None).cast("decimal(38,8)").alias("moved"))
+    if since is None or since == day:
+        return state.select("account_rk", "opening", "moved")
+    state = B.carry_forward(state, store.table(TURNOVER), accounts, since + dt.timedelta(days=1), day)
+    store.replace_slices(state.withColumn("on_date", F.lit(day)), STATE, [day])
+    return store.table(STATE).filter(F.col("on_date") == F.lit(day)).select("account_rk", "opening", "moved")
+
+
 def refresh_balances(store: LedgerStore, sources: Sources, start: dt.date, end: dt.date, as_written: bool = False) -> None:
     """Replace each day of [start, end] in the balance mart from the turnover mart.
 
-    Corrected: carried forward from the mart's first day by all turnover
-    since, so a resumed range gives what an unbroken run gives, also for
+    Corrected: carried forward from the state of the evening before, so a resumed range gives what an unbroken run gives, also for
     accounts that were closed for a while or changed sides.  As written: from
     the source snapshot of each previous day.
     The result reads the mart it replaces, so it is staged first.
@@ -371,12 +404,9 @@ def refresh_balances(store: LedgerStore, sources: Sources, start: dt.date, end:
     if as_written:
         rows = B.account_balance_as_written(sources.accounts, sources.balances, turnover, sources.rates, start, end)
     else:
-        before = store.table(BALANCE).filter(F.col("on_date") < F.lit(start))
-        first = before.agg(F.min("on_date")).first()[0]
-        opening = before.filter(F.col("on_date") == F.lit(first))
-        earlier = None
-        if first is not None and first < start - dt.timedelta(days=1):
-            earlier = B.valid_movement(turnover, sources.accounts, first + dt.timedelta(days=1), start - dt.timedelta(days=1))
+        state = evening_state(store, sources.accounts, start - dt.timedelta(days=1))
+        opening = state.select("account_rk", F.col("opening").alias("balance_out"))
+        earlier = state.select("account_rk", F.col("moved").alias("carried"))
         rows = B.account_balance(sources.accounts, opening, turnover, sources.rates, start, end, earlier)
     store.replace_slices(rows, BALANCE, day_range(start, end), staged=True)
 

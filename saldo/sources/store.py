@@ -109,6 +109,9 @@ SPECS: dict[str, TableSpec] = {
         TableSpec("dm", "dm_account_balance_f", _cols(
             f"on_date date, account_rk bigint, balance_out {MONEY}, balance_out_rub {MONEY}"
         ), "on_date"),
+        TableSpec("dm", "dm_account_state_f", _cols(
+            f"on_date date, account_rk bigint, opening {MONEY}, moved decimal(38,8)"
+        ), "on_date"),
         TableSpec("dm", "dm_f101_round_f", _cols(REPORT_COLS), "from_date"),
         TableSpec("dm", "dm_f101_round_f_v2", _cols(REPORT_COLS), "from_date"),
         TableSpec("logs", "logs", _cols(
@@ -355,6 +358,18 @@ class LedgerStore:
         names = (r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {fqn}").collect())
         return {dt.date.fromisoformat(name) for name in names if name[:1].isdigit()}
 
+    def slices(self, name: str) -> list[dt.date]:
+        """The days that have a partition, in order; a partition can be empty."""
+        return sorted(self._stored_slices(self.fqn(name)))
+
+    def clear_slices(self, name: str, since: dt.date | None = None) -> None:
+        """Empty the partitions of ``since`` and later days, or all of them."""
+        spec = self.spec(name)
+        for day in self.slices(name):
+            if since is None or day >= since:
+                self._clear_slice(spec, day)
+                self.spark.sql(f"ALTER TABLE {self.fqn(name)} DROP IF EXISTS PARTITION ({spec.partition} = DATE'{day.isoformat()}')")
+
     def _clear_slice(self, spec: TableSpec, day: dt.date) -> None:
         value_cols = ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != spec.partition)
         self.spark.sql(
