@@ -284,6 +284,16 @@ def refresh_after_delivery(
     return touched
 
 
+def posting_days(store: LedgerStore) -> DataFrame:
+    """Per day of the posting table its rows, the sums of their amounts and the number of files that hold them."""
+    debet, credit = (F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,8)") for c in ("debet_amount", "credit_amount"))
+    rows = store.table(X.POSTINGS).groupBy("oper_date").agg(
+        F.count(F.lit(1)).alias("posting_count"), debet.alias("debet_total"), credit.alias("credit_total")
+    )
+    files = store.data_files(X.POSTINGS).groupBy("oper_date").agg(F.count(F.lit(1)).alias("file_count"))
+    return rows.join(files, "oper_date")
+
+
 #: The amounts that control totals are taken of.
 CONTROLLED = {X.POSTINGS: "debet_amount", X.BALANCES: "balance_out", X.RATES: "reduced_cource"}
 

@@ -17,6 +17,7 @@ Writes:
 * ``replace_delivery``: the partitions of one delivery, so a retry repeats nothing.
 * ``upsert``: a keyed merge computed against the current table, or against the
   partitions that the incoming rows fall into where the partition belongs to the key.
+* ``merge_small_files``: the many small files that deliveries leave in a day, put together without changing a row.
 Slices that are computed from the table they replace are staged with ``checkpoint`` first.
 """
 
@@ -30,14 +31,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saldo.session import ensure_checkpoint_dir
 
 MONEY = "decimal(23,8)"
+#: Deliveries of this name hold the rows of others that were merged.
+MERGED = "merged-"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -152,6 +157,11 @@ QUARANTINE_SPECS: dict[str, TableSpec] = {
 LAYERS = ("ds", "dm", "logs", "qr")
 
 
+def _literal(text: str | None) -> str:
+    """A text value in SQL."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class LedgerStore:
     """The ledger's catalog tables under one root folder.
 
@@ -219,6 +229,8 @@ class LedgerStore:
             self._create(fqn, spec, folder)
             if spec.partitions and self._exists(folder):
                 self.spark.sql(f"MSCK REPAIR TABLE {fqn}")
+                if spec.partition and spec.delivery:
+                    self._register_merges(spec, fqn)
         self._known.add(fqn)
         return fqn
 
@@ -305,10 +317,14 @@ class LedgerStore:
     def replace_delivery(self, df: DataFrame, name: str, delivery: str, layer: str | None = None) -> None:
         """Add the rows of one delivery, or put them in place of those that an earlier attempt at it wrote.
 
-        Every attempt must bring the same rows.
+        Every attempt must bring the same rows.  Days on which this delivery has been merged with others hold its rows
+        already and are left out.
         """
         spec = self.spec(name, layer)
         assert spec.delivery, f"{name} takes no deliveries"
+        if spec.partition:
+            merged = [day for day, former, _ in self._merges(spec) if former == delivery]
+            df = df.filter(~F.coalesce(F.col(spec.partition).isin(merged), F.lit(False))) if merged else df
         with self._overwrite_mode("dynamic"):
             rows = self._ordered(df.withColumn(spec.delivery, F.lit(delivery)), spec)
             rows.write.insertInto(self.fqn(name, layer), overwrite=True)
@@ -425,6 +441,89 @@ class LedgerStore:
         else:
             self.replace_slices(merged.select(*out), name, slices, staged=True)
 
+    # -- small files ------------------------------------------------------
+    def data_files(self, name: str) -> DataFrame:
+        """One row per data file of a table: its partition, file_path, file_size in bytes and row_count.
+
+        No column of the files is read, only their footers.
+        """
+        file = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size")]
+        rows = self.spark.table(self.fqn(name)).select(*self.spec(name).partitions, *file)
+        return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("row_count"))
+
+    def merge_small_files(self, name: str, smallest: int = 128 << 20) -> int:
+        """Merge the files of each day that has two files which together are smaller than ``smallest`` bytes.
+
+        Of such a day, the deliveries with a file below ``smallest`` are rewritten as one delivery; other days and
+        deliveries stay as they are.  The former files stay in place, so running readers can finish; the catalog goes
+        over to the merged ones once these are complete and listed in the table's record of merges.  From that record
+        a merge that stopped in between is finished, and `replace_delivery` knows which deliveries are in already.
+        No delivery may be written meanwhile.  Returns the number of rewritten days.
+        """
+        spec = self.spec(name)
+        fqn = self.fqn(name)
+        day, delivery = spec.partition, spec.delivery
+        self._register_merges(spec, fqn)
+        files = self.data_files(name)
+        sizes = F.array_sort(F.collect_list("file_size"))
+        days = files.groupBy(day).agg(F.slice(sizes, 1, 2).alias("least")).filter(
+            (F.size("least") == 2) & (F.col("least")[0] + F.col("least")[1] < smallest)
+        )
+        formers = files.join(days, day).groupBy(day, delivery).agg(F.sum("file_size").alias("bytes"), F.min("file_size").alias("least"))
+        # One row per partition to merge, however many rows these hold.
+        found = formers.filter(F.col("least") < smallest).select(day, delivery, "bytes").collect()
+        if not found:
+            return 0
+        merged = f"{MERGED}{uuid.uuid4().hex[:12]}"
+        folder = self.location(spec)
+        formers = self.spark.createDataFrame(found, f"{day} date, _former string, bytes bigint")
+        # Merged files may take less room than their parts, so each gets four times the least size.
+        parts = F.greatest(F.lit(1), F.floor(F.sum("bytes").over(Window.partitionBy(day)) / (4 * smallest)))
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        stored = self.spark.table(fqn).filter(F.col(day).isin(sorted({r[0] for r in found}))).withColumn("_place", place)
+        picked = formers.select(F.col(day).alias("_day"), "_former", parts.alias("_parts"))
+        rows = stored.join(picked, (F.col(day) == F.col("_day")) & F.col(delivery).eqNullSafe(F.col("_former")))
+        dealt = rows.repartition(F.col(day), F.pmod("_place", "_parts"))
+        values = [c for c, _ in spec.columns if c not in spec.partitions]
+        dealt.select(*values, day, F.lit(merged).alias(delivery)).write.mode("append").partitionBy(day, delivery).parquet(folder)
+        record = formers.select(day, F.col("_former").alias("former"), F.lit(merged).alias("merged"))
+        record.coalesce(1).write.mode("append").parquet(self._merge_record(spec))
+        self._register_merges(spec, fqn)
+        return len({r[0] for r in found})
+
+    def _merge_record(self, spec: TableSpec) -> str:
+        """The folder that lists the merges of the table's present version."""
+        return f"{self.root}/merges/{self.location(spec).rpartition('/')[2]}"
+
+    def _merges(self, spec: TableSpec) -> list[tuple[dt.date, str | None, str]]:
+        """Day, former delivery and merged delivery of each merge; one row per partition that was merged."""
+        record = self._merge_record(spec)
+        if not self._exists(f"{record}/_SUCCESS"):
+            return []
+        return [tuple(r) for r in self.spark.read.parquet(record).collect()]
+
+    def _register_merges(self, spec: TableSpec, fqn: str) -> None:
+        """Bring the table's partitions in line with its record of merges."""
+        merges = self._merges(spec)
+        former = {(day, old) for day, old, _ in merges}
+        merged = {(day, new) for day, _, new in merges}
+        stored = set()
+        for (text,) in self.spark.sql(f"SHOW PARTITIONS {fqn}").collect():
+            day, delivery = (unquote(part.partition("=")[2]) for part in text.split("/"))
+            if day != NO_VALUE:
+                stored.add((dt.date.fromisoformat(day), None if delivery == NO_VALUE else delivery))
+        unfinished = {p for p in stored if (p[1] or "").startswith(MERGED)} - merged
+
+        def listed(partitions: set, between: str) -> str:
+            return between.join(
+                f"PARTITION ({spec.partition} = DATE'{day}', {spec.delivery} = {_literal(delivery)})" for day, delivery in partitions
+            )
+
+        if gone := stored & (former | unfinished):
+            self.spark.sql(f"ALTER TABLE {fqn} DROP IF EXISTS {listed(gone, ', ')}")
+        if new := merged - former - stored:
+            self.spark.sql(f"ALTER TABLE {fqn} ADD IF NOT EXISTS {listed(new, ' ')}")
+
     # -- audit ------------------------------------------------------------
     @contextmanager
     def audited(self, table_name: str) -> Iterator[None]:
