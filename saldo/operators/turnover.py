@@ -29,7 +29,7 @@ TURNOVER_COLUMNS = [
 ]
 
 
-def posting_legs(postings: DataFrame) -> DataFrame:
+def posting_legs(postings: DataFrame, *keep: str) -> DataFrame:
     """Loaded postings as leg rows: on_date, account_rk, credit_amount, debet_amount.
 
     A credit leg carries only ``credit_amount`` and a debit leg only
@@ -38,6 +38,7 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     """
     none = F.lit(None).cast(MONEY)
     return postings.select(
+        *keep,
         F.inline(
             F.array(
                 F.struct(
@@ -57,6 +58,18 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
+def leg_sums(postings: DataFrame, *by: str) -> DataFrame:
+    """Credit and debit sums per day and account, and per value of the columns ``by``; a side without amounts is null."""
+    return (
+        posting_legs(postings, *by)
+        .groupBy("on_date", "account_rk", *by)
+        .agg(
+            F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
+            F.sum("debet_amount").cast(MONEY).alias("debet_amount"),
+        )
+    )
+
+
 def daily_sums(
     postings: DataFrame, start: dt.date, end: dt.date, days: list[dt.date] | None = None
 ) -> DataFrame:
@@ -69,14 +82,7 @@ def daily_sums(
     in_range = postings.filter(F.col("oper_date").between(F.lit(start), F.lit(end)))
     if days is not None:
         in_range = in_range.filter(F.col("oper_date").isin(list(days)))
-    return (
-        posting_legs(in_range)
-        .groupBy("on_date", "account_rk")
-        .agg(
-            F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
-            F.sum("debet_amount").cast(MONEY).alias("debet_amount"),
-        )
-    )
+    return leg_sums(in_range)
 
 
 def account_turnover(
@@ -95,7 +101,11 @@ def account_turnover(
     currency has no rate, or the rate is null.  ``days`` limits the result to
     the listed days of the range, for refreshing only days that changed.
     """
-    sums = daily_sums(postings, start, end, days)
+    return in_roubles(daily_sums(postings, start, end, days), accounts, rates, start, end)
+
+
+def in_roubles(sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Turnover mart rows from sums per day and account, converted as `account_turnover` says."""
     with_currency = attach_version(
         sums,
         accounts,
