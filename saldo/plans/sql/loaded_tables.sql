@@ -173,8 +173,8 @@ day_rate_any AS (
 ),
 turnover_as_written AS (
     SELECT t.on_date, t.account_rk,
-           t.credit_amount, round(t.credit_amount * r.rate, 8)::DECIMAL(23,8) AS credit_amount_rub,
-           t.debet_amount, round(t.debet_amount * r.rate, 8)::DECIMAL(23,8) AS debet_amount_rub
+           t.credit_amount, round(t.credit_amount * r.rate, 8)::DECIMAL(38,8) AS credit_amount_rub,
+           t.debet_amount, round(t.debet_amount * r.rate, 8)::DECIMAL(38,8) AS debet_amount_rub
     FROM turnover_sums t JOIN day_rate_any r ON r.on_date = t.on_date
 ),
 seed_as_written AS (
@@ -192,7 +192,7 @@ balance_as_written AS (
             WHEN 'П' THEN coalesce(t.credit_amount, 0) - coalesce(t.debet_amount, 0) END)::DECIMAL(23,8) AS balance_out,
         round((coalesce(p.balance_out, 0) + CASE a.char_type
             WHEN 'А' THEN coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0)
-            WHEN 'П' THEN coalesce(t.credit_amount, 0) - coalesce(t.debet_amount, 0) END)::DECIMAL(23,8) * r.rate, 8)::DECIMAL(23,8) AS balance_out_rub
+            WHEN 'П' THEN coalesce(t.credit_amount, 0) - coalesce(t.debet_amount, 0) END)::DECIMAL(23,8) * r.rate, 8)::DECIMAL(38,8) AS balance_out_rub
     FROM account_ok a
     JOIN turnover_as_written t ON t.account_rk = a.account_rk AND t.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
     LEFT JOIN balance_ok p ON p.account_rk = a.account_rk AND p.on_date = t.on_date - 1

@@ -123,6 +123,13 @@ SPECS: dict[str, TableSpec] = {
             "log_id string, affected_table_name string, start_timestamp timestamp_ntz, end_timestamp timestamp_ntz, "
             "duration decimal(10,2), status string, error_message string"
         )),
+        TableSpec("dm", "dm_account_turnover_f_as_written", _cols(
+            f"on_date date, account_rk bigint, credit_amount {MONEY}, credit_amount_rub decimal(38,8), "
+            f"debet_amount {MONEY}, debet_amount_rub decimal(38,8)"
+        ), "on_date"),
+        TableSpec("dm", "dm_account_balance_f_as_written", _cols(
+            f"on_date date, account_rk bigint, balance_out {MONEY}, balance_out_rub decimal(38,8)"
+        ), "on_date"),
         TableSpec("dm", "dm_f101_round_f_as_written", _cols(REPORT_COLS.replace(MONEY, "decimal(38,8)")), "from_date"),
     )
 }
