@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from saldo.operators import loading as L
 from saldo.operators import quality
@@ -57,3 +58,17 @@ def test_rule_counts_and_overridden_lines(spark):
     assert counts == {("on_date", "date"): 1, ("on_date", "null"): 1, ("account_rk", "null"): 1}
     lines = {tuple(r) for r in L.superseded_lines(raw, L.BALANCE_RULES).collect()}
     assert lines == {(1, 6, False), (5, 6, True)}
+
+
+def test_days_outside_validity_are_not_repeated_for_each_version(spark):
+    day = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(10)]
+    # Ten versions, all of them over by the fifth day.
+    accounts = spark.createDataFrame([(1, d, day[4]) for d in day[:5]] * 2, "account_rk long, data_actual_date date, data_actual_end_date date")
+    money = "decimal(23,8)"
+    postings = spark.createDataFrame([(d, 1, 2) for d in day], "oper_date date, credit_account_rk long, debet_account_rk long").select(
+        "*", F.lit(1).cast(money).alias("credit_amount"), F.lit(1).cast(money).alias("debet_amount")
+    )
+    found = quality.postings_outside_validity(postings, accounts)
+    assert [(r.account_rk, r.postings, r.first_date, r.last_date) for r in found.collect()] == [(1, 5, day[5], day[9])]
+    join = found._jdf.queryExecution().optimizedPlan().toString().partition("Join Inner")[2]
+    assert "collect_list" in join
