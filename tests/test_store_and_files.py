@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from saldo.sources import delimited as D
@@ -93,6 +94,16 @@ def test_delimited_round_trip_keeps_text_exactly(spark):
     assert got == want
 
 
+def test_a_large_file_is_written_by_many_tasks_in_order(spark, tmp_path):
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int").asNondeterministic()
+    rows = spark.range(0, 4000, 1, 8).select(F.col("id").alias("n"), F.concat(F.lit("a;"), "id").alias("v"))
+    path = D.write_delimited(rows.withColumn("task", task()), f"{tmp_path}/plain.csv", bom=False)
+    assert open(path).read() == "n;v;task\n" + "".join(f'{n};"a;{n}";{n // 500}\n' for n in range(4000))
+    path = D.write_delimited(rows.select("n"), f"{tmp_path}/sorted.csv", order=[F.col("n").cast("int").desc()])
+    assert open(path, encoding="utf-8-sig").read().split() == ["n", *map(str, reversed(range(4000)))]
+    assert sorted(f.name for f in tmp_path.iterdir() if not f.name.startswith(".")) == ["plain.csv", "sorted.csv"]
+
+
 def test_delimited_read_rejects_unknown_columns_and_missing_files(spark):
     folder = tempfile.mkdtemp(prefix="delimited-bad-")
     path = D.write_delimited(spark.createDataFrame([("x", "y")], "chapter string, surprise string"), f"{folder}/f.csv")
