@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from saldo.functions.money import to_roubles
 from saldo.operators import quality as Qy
+from saldo.operators.analytics import open_currency_position, trial_balance_daily
 
 D = dt.date
 ACCOUNTS = "account_rk bigint, data_actual_date date, data_actual_end_date date"
@@ -72,3 +76,31 @@ def test_rate_gaps(spark):
         if run is not None:
             want.append((cur, run, end, (end - run).days + 1))
     assert got == sorted(want)
+
+
+def test_dense_balances_meet_their_versions_unsorted(spark):
+    # One asset in dollars, one liability in dollars and one rouble account, with a balance on each of 20 days.
+    accounts = spark.createDataFrame(
+        [(1, "А", 34, "840"), (2, "П", 34, "840"), (3, "А", 35, "810")], "account_rk long, char_type string, currency_rk long, currency_code string"
+    ).selectExpr("*", "date'2020-01-01' data_actual_date", "date'2050-01-01' data_actual_end_date", "'30204' account_number")
+    balances = accounts.select("account_rk").repartition("account_rk").selectExpr(
+        "account_rk", "explode(sequence(date'2024-01-01', date'2024-01-20')) on_date",
+        "cast(10 * account_rk as decimal(23,8)) balance_out", "cast(900 * account_rk as decimal(23,8)) balance_out_rub",
+    )
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for report in (open_currency_position, trial_balance_daily):
+            plan = report(balances, accounts)._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        rows = open_currency_position(balances, accounts).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(rows) == 20 and {(r.currency_rk, r.assets, r.liabilities, r.position_rub) for r in rows} == {(34, 10, 20, -900)}
+
+
+def test_roubles_at_a_rate_of_one_are_the_amount_itself(spark):
+    rows = spark.sql("select * from values (1.000000005, 1.0), (-7.5, 2.5), (3.0, null), (null, 1.0), (0.00000001, 0.5) as t(amount, rate)")
+    got = rows.select(to_roubles(F.col("amount"), F.col("rate")).alias("v")).collect()
+    assert [r.v for r in got] == [Decimal("1.00000001"), Decimal("-18.75"), None, None, Decimal("0.00000001")]
