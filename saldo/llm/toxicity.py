@@ -145,7 +145,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     chosen = sample_rows(labels.filter(F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id", most)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = rows.select("toxic", terms("text").alias("terms")).toPandas()
-    return fit(list(found["terms"]), found["toxic"].to_numpy(dtype=float))
+    # Texts without words give empty lists, which numpy would take for doubles.
+    return fit([np.asarray(t, np.int64) for t in found["terms"]], found["toxic"].to_numpy(dtype=float))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:

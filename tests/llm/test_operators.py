@@ -191,6 +191,12 @@ def test_similar_texts_equal_brute_force(spark, empty):
     assert shingle_join.similar_texts(empty).count() == 0
 
 
+def test_toxicity_learns_from_texts_without_words(spark):
+    table = spark.createDataFrame([(1, "", 0), (2, None, 1), (3, "12 !", 0), (4, "some words", 1)], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert 0 < model.score(toxicity.Reader(model.bucket).rows("")) < 1
+
+
 def test_toxicity_learns_pairs_and_scores_held_out_rows(spark):
     # Invented words: "grub" is an insult only beside the name of a group.
     chosen, rows = random.Random(7), []
