@@ -1,9 +1,11 @@
 """Near-duplicate vectors by cosine, as an exact range join over Voronoi cells.
 
 Vectors of length 1 with a cosine of at least c are at most sqrt(2 - 2c) apart.
-Each vector belongs to the cell of its nearest pivot and is also sent to every
-cell whose border is within that distance.  So all neighbours of a vector are
-in its own cell, and cells can be joined on their own.
+Each vector belongs to the cell of its nearest pivot.  Two neighbours lie in the
+same cell, or in two cells and both within that distance of the border between
+them.  So two cells meet in a block of their own that holds only the vectors near
+their border, and every pair of vectors is compared once at most.  A crowded
+cell is dealt into parts that meet in the same way.
 """
 
 from __future__ import annotations
@@ -13,16 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.blocks import crossing, meeting_blocks, members_of, smallest_reached
+from saldo.llm.blocks import members_of, smallest_reached
 from saldo.llm.geometry import is_finite, matrix, pivots
 from saldo.operators.graph import connected_components
 
-ROWS_PER_CELL = 10_000
+ROWS_PER_CELL = 20_000
 MOST_CELLS = 1024
-CHUNK_ROWS = 1024
+#: Vectors of a part of a cell, about; labels with fewer are not dealt into cells.
+PART_ROWS = 2048
 #: More than the rounding error of a cosine.
 ROUNDING = 1e-14
 
@@ -32,6 +35,17 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
+def _smallest_across(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of ``left`` and of ``right`` the smallest id that it reaches over links between both."""
+    top = np.iinfo(np.int64).max
+    while True:
+        then = np.minimum(right, np.where(linked, left[:, None], top).min(0))
+        left, before = np.minimum(left, np.where(linked, then[None, :], top).min(1)), left
+        if (then == right).all() and (left == before).all():
+            return left, right
+        right = then
+
+
 def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``cosine``; one row a vector.
 
@@ -66,28 +80,59 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, per_cell
             near = _unit(matrix(batch["embedding"], width)) @ centres.T
             home = near.argmax(1)
             # Distance to the plane halfway between both pivots, times their distance.
-            row, cell = np.nonzero(near.max(1)[:, None] - near <= radius * apart[home] + ROUNDING)
-            yield batch.iloc[row].assign(cell=cell, home=home[row] == cell)
+            meets = near.max(1)[:, None] - near <= radius * apart[home] + ROUNDING
+            small = ~batch["many"].to_numpy(dtype=bool)
+            home[small], meets[small] = 0, np.arange(len(centres)) == 0
+            yield batch.drop(columns="many").assign(home=home, meets=[np.flatnonzero(m).astype(np.int32) for m in meets])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right, members in members_of(batch):
-                ids, copies = members["id"].to_numpy(), members["copies"].to_numpy()
+                ids, copies, part = (members[c].to_numpy() for c in ("id", "copies", "part"))
                 x = _unit(members["embedding"].flatten().to_numpy().astype(float).reshape(len(ids), -1))
-                linked = crossing(x @ x.T >= cosine, members["chunk"].to_numpy(), left, right)
-                home = members["home"].to_numpy(zero_copy_only=False)
-                some = linked.any(1)
-                yield pa.RecordBatch.from_pydict({
-                    "id": ids[some],
-                    "links": np.where(home, linked @ copies, 0)[some],
-                    "label": smallest_reached(ids, linked)[some],
-                })
-
-    cells = distinct.mapInPandas(
-        dealt, "label int, embedding array<float>, id long, copies long, width int, cell int, home boolean"
-    ).checkpoint(eager=True)
+                a, b = np.flatnonzero(part == left), np.flatnonzero(part == right)
+                linked = x[a] @ x[b].T >= cosine
+                if left == right:
+                    np.fill_diagonal(linked, False)
+                rows, columns = linked.any(1), linked.any(0)
+                a, b, linked = a[rows], b[columns], linked[np.ix_(rows, columns)]
+                if not len(a):
+                    continue
+                if left == right:
+                    found = [(a, linked @ copies[b], smallest_reached(ids[a], linked))]
+                else:
+                    labels = _smallest_across(ids[a], ids[b], linked)
+                    found = [(a, linked @ copies[b], labels[0]), (b, copies[a] @ linked, labels[1])]
+                for some, links, label in found:
+                    yield pa.RecordBatch.from_pydict({"id": ids[some], "links": links, "label": label})
+
+    group = ["label", "width"]
+    parts = F.ceil(F.count("*") / PART_ROWS).cast("int")
+    # Both tables list only groups of many vectors, so they are small.
+    many = distinct.groupBy(*group).agg((F.count("*") > min(per_cell, PART_ROWS)).alias("many")).filter("many")
+    cells = (
+        distinct.join(F.broadcast(many), group, "left")
+        .withColumn("many", F.coalesce("many", F.lit(False)))
+        .mapInPandas(dealt, "label int, embedding array<float>, id long, copies long, width int, home int, meets array<int>")
+        .checkpoint(eager=True)
+    )
+    crowded = cells.groupBy(*group, "home").agg(parts.alias("parts")).filter("parts > 1")
+    crowded = crowded.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("home", "parts"))).alias("parts"))
+
+    def count_of(cell: Column) -> Column:
+        return F.coalesce(F.try_element_at("parts", cell), F.lit(1))
+
+    def numbered(cell: Column, part: Column) -> Column:
+        return F.shiftleft(cell.cast("long"), 32) + part
+
+    others = F.flatten(F.transform("meets", lambda c: F.transform(F.sequence(F.lit(0), count_of(c) - 1), lambda p: numbered(c, p))))
+    own = numbered(F.col("home"), F.pmod(F.xxhash64(F.lit(11), "id"), count_of(F.col("home"))))
     found = (
-        meeting_blocks(cells, ["label", "width", "cell"], "id", CHUNK_ROWS)
+        cells.join(F.broadcast(crowded), group, "left")
+        .select(*group, "id", "copies", "embedding", own.alias("part"), F.explode(others).alias("other"))
+        .groupBy(*group, F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
+        .agg(F.collect_list(F.struct("id", "copies", "embedding", "part")).alias("members"))
+        .filter(F.size("members") > 1)
         .select("left", "right", "members")
         .mapInArrow(compared, "id long, links long, label long")
         .checkpoint(eager=True)
