@@ -39,8 +39,8 @@ def test_few_rows_move(tables):
     pieces = B.grouped_by_day(B.balance_runs(accounts, opening, turnover, START, END), START).collect()
     assert len(pieces) < 35  # for 190 rows of the mart
     for p in pieces:
-        assert p["first"] <= p["last"]
-        assert (p["first"] - START).days // B.DAYS_TOGETHER == (p["last"] - START).days // B.DAYS_TOGETHER
+        assert p["on_date"] <= p["last"]
+        assert (p["on_date"] - START).days // B.DAYS_TOGETHER == (p["last"] - START).days // B.DAYS_TOGETHER
 
 
 @pytest.mark.parametrize("by_day", [False, True])
